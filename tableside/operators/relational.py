@@ -84,29 +84,31 @@ def not_in_join(left: DataFrame, right: DataFrame, key: str,
 
 
 def dense_serial_id(df: DataFrame, order: Sequence[str], cluster: str,
-                    num_partitions: int, name: str = "id") -> DataFrame:
+                    num_buckets: int, name: str = "id") -> DataFrame:
     """Add ``name`` numbering all rows 1 to N without gaps in ``order``.
 
-    ``order`` must be a total order whose first column is ``cluster``. The
-    rows are range-partitioned on ``cluster`` into ``num_partitions`` and
-    sorted inside each partition; a row's position there comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits,
-    position in the lower bits). Each partition's offset is the running
-    total of the partition sizes, a table with one row per partition that
-    is broadcast back. Nothing passes through a single task, and because
-    the order is total, a recomputed partition gets the same ids.
+    ``order`` must be a total order whose first column is the integer
+    ``cluster``. Rows fall into ``num_buckets`` contiguous ranges of
+    ``cluster`` (bucket = (cluster - min) div width, a pure function of the
+    value, so a recomputed task assigns the same bucket). Inside a bucket
+    rows are numbered by a window ordered on ``order``; each bucket's offset
+    is the running total of the bucket sizes, a table with at most
+    ``num_buckets`` rows that is broadcast back. The only driver work is
+    one bounded min/max aggregate.
     """
-    ranged = (df.repartitionByRange(num_partitions, cluster)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumns({
-        "_part": F.shiftright(F.col("_mid"), 33),
-        "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)),
-    })
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    low, high = df.agg(F.min(cluster), F.max(cluster)).first()
+    if low is None:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    width = max(1, -(-(high - low + 1) // max(1, num_buckets)))
+    bucket = F.expr(f"({cluster} - {int(low)}) div {int(width)}")
+    keyed = df.withColumn("_bucket", bucket)
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # At most num_buckets rows: the running total runs in one small task.
     offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(1))
-            .drop("_mid", "_part", "_pos", "_offset"))
+        "_bucket",
+        (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
+    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (keyed.withColumn("_pos", position)
+            .join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, F.col("_offset") + F.col("_pos"))
+            .drop("_bucket", "_pos", "_offset"))

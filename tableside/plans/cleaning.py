@@ -109,11 +109,14 @@ def modifier_rows(order_lines: DataFrame) -> DataFrame:
                     F.try_element_at("extras", F.col("k")).alias("extra")))
 
 
-def clean_order_modifiers(order_lines: DataFrame, num_partitions: int) -> DataFrame:
-    """Modifier rows with a dense ``id`` ordered by order, line and position."""
+def clean_order_modifiers(order_lines: DataFrame, num_buckets: int) -> DataFrame:
+    """Modifier rows with a dense ``id`` ordered by order, line and position.
+
+    ``num_buckets`` sets how many order-id ranges are numbered in parallel.
+    """
     rows = modifier_rows(order_lines)
     with_id = dense_serial_id(rows, ["order_id", "line_no", "k"], "order_id",
-                              num_partitions)
+                              num_buckets)
     return with_id.select(MOD_COLUMNS)
 
 
@@ -228,7 +231,7 @@ class Cleaned:
 
     @cached_property
     def mods(self) -> DataFrame:
-        return clean_order_modifiers(self.order_lines, self.num_partitions)
+        return clean_order_modifiers(self.order_lines, 4 * self.num_partitions)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -247,3 +250,59 @@ class Cleaned:
     def delivered_lines(self) -> DataFrame:
         """Parsed lines of delivered orders, each line once."""
         return self.parsed_lines.join(self.delivered_orders, "order_id", "left_semi")
+
+
+# Reference SQL (DuckDB dialect) of the cleaned frames, as a WITH prefix
+# that the reports' reference SQL builds on. ``mods`` carries the dense id.
+CLEANED_SQL = r"""
+WITH lines AS (
+  SELECT order_id, customer_id, pizza_id,
+         CASE WHEN exclusions IN ('', 'null', 'NaN') THEN NULL ELSE exclusions END AS exclusions,
+         CASE WHEN extras IN ('', 'null', 'NaN') THEN NULL ELSE extras END AS extras,
+         order_time
+  FROM customer_orders),
+parsed AS (
+  SELECT order_id, customer_id, pizza_id, order_time,
+         exclusions AS ex_text, extras AS x_text,
+         CASE WHEN exclusions IS NULL THEN []::BIGINT[]
+              ELSE list_transform(string_split(exclusions, ','), lambda p: trim(p)::BIGINT) END AS exclusions,
+         CASE WHEN extras IS NULL THEN []::BIGINT[]
+              ELSE list_transform(string_split(extras, ','), lambda p: trim(p)::BIGINT) END AS extras
+  FROM lines
+  WHERE (exclusions IS NULL OR regexp_full_match(exclusions, ' *[0-9]+ *(, *[0-9]+ *)*'))
+    AND (extras IS NULL OR regexp_full_match(extras, ' *[0-9]+ *(, *[0-9]+ *)*'))),
+order_lines AS (
+  SELECT order_id,
+         CAST(row_number() OVER (PARTITION BY order_id ORDER BY pizza_id NULLS FIRST,
+              ex_text NULLS FIRST, x_text NULLS FIRST, customer_id, order_time) AS INTEGER) AS line_no,
+         customer_id, pizza_id, exclusions, extras, order_time
+  FROM parsed),
+positions AS (
+  SELECT *, unnest(range(1, greatest(len(exclusions), len(extras), 1) + 1)) AS k FROM order_lines),
+mods AS (
+  SELECT order_id, customer_id, pizza_id, exclusions[k] AS exclusion, extras[k] AS extra,
+         order_time, row_number() OVER (ORDER BY order_id, line_no, k) AS id
+  FROM positions),
+runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(trim(regexp_replace(distance, '[a-z]+', '', 'g')), '') AS DECIMAL(9,1)) AS distance,
+         TRY_CAST(NULLIF(trim(regexp_replace(duration, '[a-z]+', '', 'g')), '') AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation
+  FROM (SELECT DISTINCT * FROM runner_orders)),
+recipes AS (
+  SELECT pizza_id, CAST(unnest(string_split(toppings, ', ')) AS BIGINT) AS topping
+  FROM pizza_recipes WHERE toppings IS NOT NULL),
+delivered AS (SELECT DISTINCT order_id FROM runs WHERE cancellation IS NULL),
+dlines AS (SELECT * FROM order_lines WHERE order_id IN (SELECT order_id FROM delivered)),
+dmods AS (SELECT m.* FROM mods m JOIN runs r USING (order_id) WHERE r.cancellation IS NULL)
+"""
+
+SENTINELS_SQL = CLEANED_SQL + "SELECT * FROM lines"
+ORDER_LINES_SQL = CLEANED_SQL + "SELECT * FROM order_lines"
+MODIFIERS_SQL = CLEANED_SQL + "SELECT * FROM mods"
+EXCLUSIONS_SQL = CLEANED_SQL + "SELECT id, order_id, exclusion AS exclusion_id FROM mods"
+EXTRAS_SQL = CLEANED_SQL + "SELECT id, order_id, extra AS extra_id FROM mods"
+DELIVERIES_SQL = CLEANED_SQL + "SELECT * FROM runs"
+RECIPES_SQL = CLEANED_SQL + "SELECT * FROM recipes"

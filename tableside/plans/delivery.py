@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableside.functions.parsing import exact_ratio, round_half_up, seconds_between
+from tableside.plans.cleaning import CLEANED_SQL
 
 # Start of the first seven-day signup period.
 SIGNUP_ANCHOR = dt.date(2021, 1, 1)
@@ -131,3 +132,55 @@ def success_by_courier(runs: DataFrame) -> DataFrame:
         F.count_if(F.col("cancellation").isNull()).alias("successful_deliveries"))
     share = exact_ratio(F.col("successful_deliveries"), F.col("total_deliveries"))
     return per.withColumn("perc_successful", round_half_up(share, 2, 5))
+
+
+# Reference SQL (DuckDB dialect) of each report, built on the cleaned frames.
+_sql = CLEANED_SQL.__add__
+# Mean minutes of second counts, rounded half away from zero to 2 decimals
+# with integer arithmetic only.
+_MEAN_MIN = ("CAST(sign(sum({s})) * ((200 * abs(sum({s})) + 60 * count({s})) "
+             "// (120 * count({s}))) / 100 AS DECIMAL(12,2))")
+
+WEEKLY_SIGNUPS_SQL = _sql("""
+SELECT CAST(weekofyear(registration_date) AS INTEGER) AS week_joined, count(runner_id) AS runner_signed
+FROM runners GROUP BY 1""")
+WEEKLY_SIGNUPS_FIXED_SQL = _sql("""
+SELECT CAST(floor((registration_date - DATE '2021-01-01') / 7) + 1 AS INTEGER) AS week_joined,
+       count(*) AS runner_signed
+FROM runners WHERE registration_date IS NOT NULL GROUP BY 1""")
+PICKUP_MINUTES_SQL = _sql(f"""
+SELECT runner_id, {_MEAN_MIN.format(s='secs')} AS time_require_estm
+FROM (SELECT r.runner_id, date_diff('second', m.order_time, r.pickup_time) AS secs
+      FROM mods m LEFT JOIN runs r USING (order_id)) GROUP BY 1""")
+PICKUP_MINUTES_FIXED_SQL = _sql(f"""
+SELECT runner_id, {_MEAN_MIN.format(s='secs')} AS time_require_estm
+FROM (SELECT p.runner_id, date_diff('second', o.t, p.pickup) AS secs
+      FROM (SELECT runner_id, order_id, min(pickup_time) pickup FROM runs
+            WHERE pickup_time IS NOT NULL GROUP BY 1, 2) p
+      JOIN (SELECT order_id, min(order_time) t FROM order_lines GROUP BY 1) o USING (order_id))
+GROUP BY 1""")
+PREP_BY_SIZE_SQL = _sql(f"""
+SELECT qty_pizzas, {_MEAN_MIN.format(s='secs')} AS avg_prep_time
+FROM (SELECT order_id, date_diff('second', m.order_time, r.pickup_time) AS secs,
+             count(pizza_id) AS qty_pizzas
+      FROM runs r JOIN mods m USING (order_id) GROUP BY 1, 2) GROUP BY 1""")
+PREP_BY_SIZE_FIXED_SQL = _sql(f"""
+SELECT qty_pizzas, {_MEAN_MIN.format(s='secs')} AS avg_prep_time
+FROM (SELECT o.qty_pizzas, date_diff('second', o.t, p.pickup) AS secs
+      FROM (SELECT order_id, count(*) qty_pizzas, min(order_time) t FROM order_lines GROUP BY 1) o
+      JOIN (SELECT order_id, min(pickup_time) pickup FROM runs WHERE pickup_time IS NOT NULL
+            GROUP BY 1) p USING (order_id))
+GROUP BY 1""")
+DISTANCE_BY_CUSTOMER_SQL = _sql("""
+SELECT customer_id,
+       CAST((2 * CAST(sum(distance) * 10 AS HUGEINT) + count(distance))
+            // (2 * count(distance)) / 10 AS DECIMAL(10,1)) AS dist_trav
+FROM mods m JOIN runs r USING (order_id) WHERE r.cancellation IS NULL GROUP BY 1""")
+DURATION_RANGE_SQL = _sql(
+    "SELECT CAST(max(duration) - min(duration) AS INTEGER) AS duration_difference FROM runs")
+SUCCESS_BY_COURIER_SQL = _sql("""
+SELECT runner_id, count(*) AS total_deliveries,
+       count(*) FILTER (WHERE cancellation IS NULL) AS successful_deliveries,
+       CAST((200 * count(*) FILTER (WHERE cancellation IS NULL) + count(*))
+            // (2 * count(*)) / 100 AS DECIMAL(5,2)) AS perc_successful
+FROM runs GROUP BY 1""")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableside.operators.relational import top_k
+from tableside.plans.cleaning import CLEANED_SQL
 from tableside.plans.delivery import order_first_times
 
 # Length of one courier time slot, in minutes.
@@ -90,3 +91,42 @@ def average_order_value_by_order(delivered_lines: DataFrame, price) -> DataFrame
     """Mean value of a delivered order (sum of its line prices)."""
     per_order = delivered_lines.groupBy("order_id").agg(F.sum(price).alias("_value"))
     return mean_of(per_order, F.col("_value"), "average_order_value")
+
+
+# Reference SQL (DuckDB dialect) of each KPI, built on the cleaned frames.
+_sql = CLEANED_SQL.__add__
+
+SUCCESS_RATE_SQL = _sql("""
+SELECT CAST(100 * count(*) FILTER (WHERE cancellation IS NULL) AS DOUBLE) / count(*)
+       AS delivery_success_rate FROM runs""")
+AVERAGE_ORDER_VALUE_SQL = _sql("""
+SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS DOUBLE) / count(*)
+       AS average_order_value FROM dmods""")
+AVERAGE_ORDER_VALUE_FIXED_SQL = _sql("""
+SELECT CAST(sum(v) AS DOUBLE) / count(*) AS average_order_value
+FROM (SELECT order_id, sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) v FROM dlines GROUP BY 1)""")
+AVERAGE_DELIVERY_TIME_SQL = _sql("""
+SELECT CAST(sum(duration) AS DOUBLE) / (60 * count(*)) AS average_delivery_time_minutes
+FROM runs WHERE cancellation IS NULL AND duration IS NOT NULL""")
+AVERAGE_DELIVERY_TIME_FIXED_SQL = _sql("""
+SELECT CAST(sum(duration) AS DOUBLE) / count(*) AS average_delivery_time_minutes
+FROM runs WHERE cancellation IS NULL AND duration IS NOT NULL""")
+COURIER_EFFICIENCY_SQL = _sql("""
+SELECT CAST(100 * sum(duration) AS DOUBLE) / (60 * 60 * count(*)) AS runner_efficiency
+FROM runs WHERE cancellation IS NULL AND duration IS NOT NULL""")
+COURIER_EFFICIENCY_FIXED_SQL = _sql("""
+SELECT CAST(100 * sum(duration) AS DOUBLE) / (60 * count(*)) AS runner_efficiency
+FROM runs WHERE cancellation IS NULL AND duration IS NOT NULL""")
+AVERAGE_RATING_SQL = """
+SELECT CAST(sum(rating) AS DOUBLE) / count(rating) AS average_customer_rating
+FROM customer_ratings"""
+AVERAGE_DISTANCE_SQL = _sql("""
+SELECT CAST(sum(distance) AS DOUBLE) / count(distance) AS average_distance_covered
+FROM runs WHERE cancellation IS NULL""")
+PEAK_HOUR_SQL = _sql("""
+SELECT CAST(hour(pickup_time) AS INTEGER) AS peak_hour, count(*) AS order_count
+FROM runs WHERE cancellation IS NULL GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 1""")
+PEAK_HOUR_FIXED_SQL = _sql("""
+SELECT CAST(hour(t) AS INTEGER) AS peak_hour, count(*) AS order_count
+FROM (SELECT order_id, min(order_time) t FROM dlines GROUP BY 1)
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1""")

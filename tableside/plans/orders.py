@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableside.operators.relational import top_k
+from tableside.plans.cleaning import CLEANED_SQL
 
 
 def _count() -> Column:
@@ -115,3 +116,59 @@ def by_weekday(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy((F.dayofweek("order_time") - 1).alias("day_of_week")).agg(
         _count().alias("count_of_orders"))
     return counts.orderBy(F.desc("count_of_orders"), F.asc("day_of_week"))
+
+
+# Reference SQL (DuckDB dialect) of each report, built on the cleaned frames.
+_sql = CLEANED_SQL.__add__
+
+
+ITEM_COUNT_SQL = _sql("SELECT count(*) AS pizza_orders FROM mods")
+ITEM_COUNT_FIXED_SQL = _sql("SELECT count(*) AS pizza_orders FROM order_lines")
+DISTINCT_COUNT_SQL = _sql("SELECT count(DISTINCT order_id) AS distinct_orders FROM mods")
+SUCCESSFUL_SQL = _sql(
+    "SELECT count(*) AS successful_orders FROM runs WHERE cancellation IS NULL")
+SUCCESSFUL_FIXED_SQL = _sql("""
+SELECT runner_id, count(DISTINCT CASE WHEN cancellation IS NULL THEN order_id END)
+       AS successful_orders FROM runs GROUP BY 1""")
+DELIVERED_BY_TYPE_SQL = _sql(
+    "SELECT pizza_id AS pizzas, count(*) AS successfully_delivered FROM dmods GROUP BY 1")
+DELIVERED_BY_TYPE_FIXED_SQL = _sql(
+    "SELECT pizza_id AS pizzas, count(*) AS successfully_delivered FROM dlines GROUP BY 1")
+TYPE_BY_CUSTOMER_SQL = _sql("""
+SELECT customer_id, count(*) FILTER (WHERE pizza_id = 1) AS meatlover,
+       count(*) FILTER (WHERE pizza_id = 2) AS vegetarian FROM mods GROUP BY 1""")
+TYPE_BY_CUSTOMER_FIXED_SQL = _sql("""
+SELECT customer_id, count(*) FILTER (WHERE pizza_id = 1) AS meatlover,
+       count(*) FILTER (WHERE pizza_id = 2) AS vegetarian FROM order_lines GROUP BY 1""")
+LARGEST_SQL = _sql("""
+SELECT order_id, count(*) AS most_ordered FROM mods GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 4""")
+LARGEST_FIXED_SQL = _sql("""
+SELECT order_id, count(*) AS most_ordered FROM dlines GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1""")
+CHANGED_VS_PLAIN_SQL = _sql("""
+SELECT customer_id,
+       count(*) FILTER (WHERE exclusion IS NOT NULL OR extra IS NOT NULL) AS changes_made,
+       count(*) FILTER (WHERE exclusion IS NULL AND extra IS NULL) AS changes_not_made
+FROM mods m LEFT JOIN runs r USING (order_id) WHERE r.cancellation IS NULL GROUP BY 1""")
+CHANGED_VS_PLAIN_FIXED_SQL = _sql("""
+SELECT customer_id,
+       count(*) FILTER (WHERE len(exclusions) > 0 OR len(extras) > 0) AS changes_made,
+       count(*) FILTER (WHERE len(exclusions) = 0 AND len(extras) = 0) AS changes_not_made
+FROM dlines GROUP BY 1""")
+BOTH_CHANGES_SQL = _sql("""
+SELECT customer_id, count(*) FILTER (WHERE exclusion IS NOT NULL AND extra IS NOT NULL)
+       AS changes_made FROM dmods GROUP BY 1""")
+BOTH_CHANGES_FIXED_SQL = _sql("""
+SELECT customer_id, count(*) FILTER (WHERE len(exclusions) > 0 AND len(extras) > 0)
+       AS changes_made FROM dlines GROUP BY 1""")
+BY_HOUR_SQL = _sql("""
+SELECT CAST(hour(order_time) AS INTEGER) AS hour, count(*) AS order_count FROM mods
+GROUP BY 1 ORDER BY 2 DESC, 1""")
+BY_HOUR_FIXED_SQL = _sql("""
+SELECT CAST(hour(order_time) AS INTEGER) AS hour, count(*) AS order_count FROM order_lines
+GROUP BY 1 ORDER BY 2 DESC, 1""")
+BY_WEEKDAY_SQL = _sql("""
+SELECT CAST(dayofweek(order_time) AS INTEGER) AS day_of_week, count(*) AS count_of_orders
+FROM mods GROUP BY 1 ORDER BY 2 DESC, 1""")
+BY_WEEKDAY_FIXED_SQL = _sql("""
+SELECT CAST(dayofweek(order_time) AS INTEGER) AS day_of_week, count(*) AS count_of_orders
+FROM order_lines GROUP BY 1 ORDER BY 2 DESC, 1""")

@@ -12,6 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableside.plans.cleaning import CLEANED_SQL
+
 # Price of pizza 1, of every other pizza, and of one extra topping.
 PREMIUM_PIZZA_ID = 1
 PREMIUM_PRICE = 12
@@ -98,3 +100,38 @@ def profit(lines: DataFrame, names: DataFrame, runs: DataFrame,
         F.col("_rev").alias("total_pizza_cost"),
         payment.alias("total_runner_payment"),
         (F.col("_rev") - payment).cast(money).alias("profit_left_over"))
+
+
+# Reference SQL (DuckDB dialect) of each report, built on the cleaned frames.
+_sql = CLEANED_SQL.__add__
+
+REVENUE_SQL = _sql("""
+SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS BIGINT) AS total_cash_earned
+FROM dmods""")
+REVENUE_FIXED_SQL = _sql("""
+SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS BIGINT) AS total_cash_earned
+FROM dlines""")
+REVENUE_WITH_EXTRAS_SQL = _sql("""
+SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END
+                + CASE WHEN extra IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS total_cash_earned
+FROM dmods""")
+REVENUE_WITH_EXTRAS_FIXED_SQL = _sql("""
+SELECT CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras)) AS BIGINT)
+       AS total_cash_earned FROM dlines""")
+PROFIT_SQL = _sql("""
+SELECT CAST(p AS BIGINT) AS total_pizza_cost, CAST(d AS DECIMAL(20,2)) AS total_delivery_cost,
+       CAST(p + d AS DECIMAL(20,2)) AS total_cost, CAST(n * 0.30 * km AS DECIMAL(20,2))
+       AS total_runner_payment, CAST(p + d - n * 0.30 * km AS DECIMAL(20,2)) AS profit_left_over
+FROM (SELECT sum(CASE WHEN pizza_name = 'Smokehouse' THEN 12
+                      WHEN pizza_name = 'Garden Patch' THEN 10 END) p,
+             sum(distance * 0.30) d, sum(distance) km, count(DISTINCT runner_id) n
+      FROM mods m JOIN pizza_names USING (pizza_id) JOIN runs r USING (order_id)
+      WHERE r.cancellation IS NULL)""")
+PROFIT_FIXED_SQL = _sql(""", rev AS (SELECT coalesce(sum(CASE WHEN pizza_name = 'Smokehouse' THEN 12
+                                      WHEN pizza_name = 'Garden Patch' THEN 10 END), 0) p
+             FROM dlines LEFT JOIN pizza_names USING (pizza_id)),
+     km AS (SELECT coalesce(sum(k), 0) k FROM (
+              SELECT order_id, max(distance) k FROM runs WHERE cancellation IS NULL
+              AND order_id IN (SELECT order_id FROM order_lines) GROUP BY 1))
+SELECT CAST(p AS BIGINT) AS total_pizza_cost, CAST(0.30 * k AS DECIMAL(20,2)) AS total_runner_payment,
+       CAST(p - 0.30 * k AS DECIMAL(20,2)) AS profit_left_over FROM rev, km""")
