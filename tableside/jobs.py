@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableside.operators.relational import broadcast_if_small
 from tableside.plans import cleaning, delivery, ingredients, kpis, loyalty, orders, pricing
 from tableside.plans.cleaning import Cleaned
 from tableside.sources.tables import Tables
@@ -289,7 +290,7 @@ def ingredients_order_label_fixed(spark: SparkSession, data_dir: str) -> DataFra
 
 def ingredients_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
-    return ingredients.order_detail_as_written(c.mods, F.broadcast(c.recipes), names, toppings)
+    return ingredients.order_detail_as_written(c.mods, broadcast_if_small(c.recipes), names, toppings)
 
 
 def ingredients_order_detail_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +300,7 @@ def ingredients_order_detail_fixed(spark: SparkSession, data_dir: str) -> DataFr
 
 def ingredients_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
-    return ingredients.usage_as_written(c.mod_rows, F.broadcast(c.recipes), names, toppings)
+    return ingredients.usage_as_written(c.mod_rows, broadcast_if_small(c.recipes), names, toppings)
 
 
 def ingredients_usage_fixed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableside.operators.relational import top_k
+from tableside.operators.relational import broadcast_if_small, top_k
+from tableside.plans.cleaning import CLEANED_SQL
 
 # Fixed labels of the classic order-label report: (pizza_id, exclusion,
 # extra) -> label, None meaning "no value". Any other combination has no label.
@@ -122,7 +123,7 @@ def line_portions(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     Portions = 1 if the topping is in the recipe and not excluded, plus the
     number of times it is listed as an extra.
     """
-    with_recipe = lines.join(F.broadcast(recipe_arrays(recipes)), "pizza_id", "left")
+    with_recipe = lines.join(broadcast_if_small(recipe_arrays(recipes)), "pizza_id", "left")
     kept = F.array_except(F.coalesce(F.col("recipe"), F.array().cast("array<bigint>")),
                           F.col("exclusions"))
     return (with_recipe.withColumn("_all", F.concat(kept, F.col("extras")))
@@ -178,3 +179,70 @@ def order_label(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
             .join(extra, ["order_id", "line_no"], "left")
             .select("order_id", "line_no", "pizza_id",
                     F.concat_ws("", "pizza_name", "exclusions", "extras").alias("order_item")))
+
+
+# Reference SQL (DuckDB dialect) of each report, built on the cleaned frames.
+_sql = CLEANED_SQL.__add__
+
+STANDARD_SQL = _sql("""
+SELECT pizza_name, topping_name FROM recipes JOIN pizza_names USING (pizza_id)
+JOIN pizza_toppings ON topping = topping_id ORDER BY 1, 2""")
+TOP_EXTRA_SQL = _sql("""
+SELECT topping_name, count(*) AS most_added FROM mods JOIN pizza_toppings ON extra = topping_id
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1""")
+TOP_EXCLUSION_SQL = _sql("""
+SELECT topping_name, count(*) AS most_exclusion FROM mods
+JOIN pizza_toppings ON exclusion = topping_id GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1""")
+_LABEL_VALUES = ", ".join(
+    "({}, {}, {}, '{}')".format(*["NULL" if v is None else v for v in row])
+    for row in CLASSIC_LABELS)
+ORDER_LABEL_SQL = _sql(f""", labels(pizza_id, exclusion, extra, order_item) AS (
+  VALUES {_LABEL_VALUES})
+SELECT m.order_id, m.pizza_id, n.pizza_name, m.exclusion, m.extra, l.order_item
+FROM mods m JOIN pizza_names n USING (pizza_id)
+LEFT JOIN labels l ON m.pizza_id = l.pizza_id AND m.exclusion IS NOT DISTINCT FROM l.exclusion
+                   AND m.extra IS NOT DISTINCT FROM l.extra""")
+_PAIRS = """, pairs AS (
+  SELECT m.id, m.order_id, n.pizza_name, t.topping_name, r.topping = m.extra AS dbl
+  FROM mods m JOIN recipes r USING (pizza_id) JOIN pizza_toppings t ON r.topping = t.topping_id
+  JOIN pizza_names n ON n.pizza_id = m.pizza_id
+  WHERE m.exclusion IS NOT NULL AND r.topping <> m.exclusion)
+"""
+ORDER_DETAIL_SQL = _sql(_PAIRS + """
+SELECT id, order_id, pizza_name || ': ' || string_agg(CASE WHEN dbl THEN '2x' ELSE '' END
+       || topping_name, ', ' ORDER BY topping_name) AS order_detail
+FROM pairs GROUP BY id, order_id, pizza_name""")
+USAGE_SQL = _sql(_PAIRS + """
+SELECT topping_name, CAST(sum(CASE WHEN dbl THEN 2 ELSE 1 END) AS BIGINT) AS total_quantity
+FROM pairs GROUP BY 1 ORDER BY 2 DESC, 1""")
+_PORTIONS = """, ra AS (SELECT pizza_id, list_distinct(list(topping)) AS recipe FROM recipes GROUP BY 1),
+lp AS (SELECT l.order_id, l.line_no, l.pizza_id,
+              list_concat(list_filter(coalesce(ra.recipe, []::BIGINT[]),
+                                      lambda t: NOT list_contains(l.exclusions, t)), l.extras) AS alls
+       FROM {lines} l LEFT JOIN ra USING (pizza_id)),
+por AS (SELECT order_id, line_no, t, count(*) AS p
+        FROM (SELECT order_id, line_no, unnest(alls) AS t FROM lp) GROUP BY 1, 2, 3),
+named AS (SELECT order_id, line_no, topping_name, p,
+                 CASE WHEN p >= 2 THEN CAST(p AS VARCHAR) || 'x' ELSE '' END || topping_name AS shown
+          FROM por JOIN pizza_toppings ON t = topping_id)
+"""
+ORDER_DETAIL_FIXED_SQL = _sql(_PORTIONS.format(lines="order_lines") + """
+SELECT lp.order_id, lp.line_no, n.pizza_name || ': ' || coalesce(f.s, '') AS order_detail
+FROM lp JOIN pizza_names n USING (pizza_id)
+LEFT JOIN (SELECT order_id, line_no, string_agg(shown, ', ' ORDER BY topping_name) s
+           FROM named GROUP BY 1, 2) f USING (order_id, line_no)""")
+USAGE_FIXED_SQL = _sql(_PORTIONS.format(lines="dlines") + """
+SELECT topping_name, CAST(sum(p) AS BIGINT) AS total_quantity FROM named
+GROUP BY 1 ORDER BY 2 DESC, 1""")
+_FIRST_NAMES = """(SELECT order_id, line_no, string_agg(topping_name, ', ' ORDER BY pos) s
+ FROM (SELECT order_id, line_no, t, min(pos) pos FROM (
+         SELECT order_id, line_no, unnest({col}) AS t, generate_subscripts({col}, 1) AS pos
+         FROM order_lines) GROUP BY 1, 2, 3) JOIN pizza_toppings ON t = topping_id
+ GROUP BY 1, 2)"""
+ORDER_LABEL_FIXED_SQL = _sql(f"""
+SELECT l.order_id, l.line_no, l.pizza_id,
+       n.pizza_name || coalesce(' - Exclude ' || e.s, '') || coalesce(' - Extra ' || x.s, '')
+       AS order_item
+FROM order_lines l JOIN pizza_names n USING (pizza_id)
+LEFT JOIN {_FIRST_NAMES.format(col='exclusions')} e USING (order_id, line_no)
+LEFT JOIN {_FIRST_NAMES.format(col='extras')} x USING (order_id, line_no)""")
