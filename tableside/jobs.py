@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableside.operators.relational import broadcast_if_small
-from tableside.plans import cleaning, delivery, ingredients, kpis, loyalty, orders, pricing
+from tableside.plans import (
+    cleaning, delivery, ingredients, kpis, loyalty, orders, pricing, profiles, upserts,
+    validation)
+from tableside.sources import ingest
+from tableside.sources.store import TableStore
 from tableside.plans.cleaning import Cleaned
 from tableside.sources.tables import Tables
 
@@ -386,3 +390,88 @@ def kpi_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_peak_hour_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.peak_order_hour(_clean(spark, data_dir).delivered_lines)
+
+
+# --- combined summaries ------------------------------------------------------
+
+def order_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.order_receipts(t.cleaned.order_lines, t.cleaned.runs, t.customer_ratings)
+
+
+def daily_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.daily_delivery_kpis(order_receipts(spark, data_dir))
+
+
+def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.courier_scorecard(t.runners, t.cleaned.runs, t.cleaned.parsed_lines,
+                                      t.customer_ratings)
+
+
+def sales_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.sales_distribution(t.cleaned.delivered_lines, t.dim("pizza_names"))
+
+
+def sales_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.sales_top_customers(_clean(spark, data_dir).delivered_lines)
+
+
+def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.sales_by_period(_clean(spark, data_dir).delivered_lines, "day")
+
+
+# --- stored tables: loads, cleaning, upserts and quarantine -----------------
+
+def _store(spark: SparkSession, namespace: str) -> TableStore:
+    return TableStore.in_work_dir(spark, namespace)
+
+
+def loyalty_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.loyalty_ingest(spark, data_dir, _store(spark, "loyalty"))
+
+
+def delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.delivery_ingest(spark, data_dir, _store(spark, "delivery"))
+
+
+def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ratings_table(spark, data_dir, _store(spark, "delivery"))
+
+
+def delivery_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cleaning.store_cleaned(t.customer_orders, t.runner_orders, t.pizza_recipes,
+                                  _store(spark, "delivery_clean"), buckets)
+
+
+def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upserts.upsert_members(_store(spark, "loyalty"), Tables(spark, data_dir).members,
+                                  batch_id=f"members:{data_dir}")
+
+
+def runner_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upserts.upsert_dispatches(_store(spark, "delivery"),
+                                     Tables(spark, data_dir).runner_orders,
+                                     batch_id=f"runner_orders:{data_dir}")
+
+
+def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upserts.upsert_ratings(_store(spark, "delivery"),
+                                  Tables(spark, data_dir).customer_ratings,
+                                  batch_id=f"customer_ratings:{data_dir}")
+
+
+def delivery_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    bad = validation.dispatch_rule_violations(t.runner_orders, t.customer_orders, t.runners)
+    return _store(spark, "delivery").write("dispatch_violations", bad)
+
+
+def order_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    bad = validation.order_line_rule_violations(t.customer_orders, t.dim("pizza_names"),
+                                                t.dim("pizza_toppings"))
+    return _store(spark, "delivery").write("order_line_violations", bad)

@@ -196,6 +196,29 @@ def clean_recipes(pizza_recipes: DataFrame) -> DataFrame:
                               lambda p: p.cast("bigint"))).alias("topping"))
 
 
+def store_cleaned(customer_orders: DataFrame, runner_orders: DataFrame,
+                  pizza_recipes: DataFrame, store, num_buckets: int) -> DataFrame:
+    """Run the whole cleaning job and store every cleaned table.
+
+    Stores ``lines``, ``order_lines``, ``mods``, ``exclusions``, ``extras``,
+    ``runs`` and ``recipes`` plus the quarantine tables ``quarantine_lines``
+    (malformed modifier lists) and ``quarantine_runs`` (unreadable pickup,
+    distance or duration). Later stages read the stored earlier stages, which
+    cuts the lineage. Returns the stored ``mods``; a rerun on the same input
+    stores identical tables, ids included.
+    """
+    store.write("quarantine_lines", order_line_problems(customer_orders))
+    store.write("quarantine_runs", delivery_value_problems(runner_orders))
+    store.write("lines", clean_order_sentinels(customer_orders))
+    order_lines = store.write("order_lines", clean_order_lines(customer_orders))
+    mods = store.write("mods", clean_order_modifiers(order_lines, num_buckets))
+    store.write("exclusions", clean_exclusions(mods))
+    store.write("extras", clean_extras(mods))
+    store.write("runs", clean_deliveries(runner_orders))
+    store.write("recipes", clean_recipes(pizza_recipes))
+    return mods
+
+
 @dataclass
 class Cleaned:
     """The cleaned delivery frames of one set of raw tables, built lazily."""
