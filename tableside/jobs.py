@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tableside.operators.relational import broadcast_if_small
 from tableside.plans import (
-    cleaning, delivery, ingredients, kpis, loyalty, orders, pricing, profiles, upserts,
-    validation)
+    approx, cleaning, delivery, ingredients, itemsets, kpis, loyalty, models, orders, pricing,
+    profiles, segments, upserts, validation)
 from tableside.sources import ingest
 from tableside.sources.store import TableStore
 from tableside.plans.cleaning import Cleaned
@@ -475,3 +475,46 @@ def order_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = validation.order_line_rule_violations(t.customer_orders, t.dim("pizza_names"),
                                                 t.dim("pizza_toppings"))
     return _store(spark, "delivery").write("order_line_violations", bad)
+
+
+# --- approximate counts, frequent sets, segments and models ------------------
+
+def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.daily_customers(_clean(spark, data_dir).parsed_lines)
+
+
+def approx_monthly_topping_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return approx.monthly_topping_demand(t.cleaned.parsed_lines, t.dim("pizza_toppings"))
+
+
+def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.duration_percentiles(_clean(spark, data_dir).runs)
+
+
+def topping_sets_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    sets = itemsets.line_topping_sets(t.cleaned.delivered_lines, t.cleaned.recipes)
+    return itemsets.frequent_sets(sets, t.dim("pizza_toppings"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, m, _ = _loyalty_inputs(spark, data_dir)
+    return segments.customer_segments(p, m)
+
+
+def _order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return models.order_features(order_receipts(spark, data_dir), c.order_lines)
+
+
+def delivery_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.delivery_duration_model(_order_features(spark, data_dir))
+
+
+def low_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.low_rating_model(_order_features(spark, data_dir))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cancellation_risk_model(_order_features(spark, data_dir))
