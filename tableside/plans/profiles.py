@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableside.operators.relational import top_k
+from tableside.plans.cleaning import CLEANED_SQL
 from tableside.plans.delivery import order_pickup_lags
 from tableside.plans.pricing import PAY_PER_KM, line_price
 
@@ -163,3 +164,84 @@ def sales_by_period(delivered_lines: DataFrame, grain: str = "day") -> DataFrame
         F.count(F.lit(1)).alias("items"),
         F.sum(line_price()).cast("bigint").alias("revenue"))
 
+
+
+# Reference SQL (DuckDB dialect) of each summary, built on the cleaned frames.
+_sql = CLEANED_SQL.__add__
+_LATEST = """, latest AS (
+  SELECT order_id, rating FROM (
+    SELECT order_id, rating, row_number() OVER (PARTITION BY order_id ORDER BY rating_time DESC,
+           rating DESC NULLS LAST, comments DESC NULLS LAST) AS rn FROM customer_ratings)
+  WHERE rn = 1)"""
+ORDER_RECEIPTS_SQL = _sql(_LATEST + """,
+per AS (SELECT order_id, arg_min(customer_id, line_no) AS customer_id,
+               arg_min(order_time, line_no) AS order_time, count(*) AS pizzas,
+               CAST(sum(len(extras)) AS BIGINT) AS extras,
+               CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras)) AS BIGINT) AS price
+        FROM order_lines GROUP BY 1),
+st AS (SELECT order_id, delivered, runner_id, distance, duration FROM (
+         SELECT *, bool_or(cancellation IS NULL) OVER (PARTITION BY order_id) AS delivered,
+                row_number() OVER (PARTITION BY order_id ORDER BY pickup_time DESC NULLS LAST,
+                                   runner_id, distance DESC NULLS LAST,
+                                   duration DESC NULLS LAST) AS rn
+         FROM runs) WHERE rn = 1)
+SELECT p.order_id, p.customer_id, p.order_time, p.pizzas, p.extras, p.price,
+       CASE WHEN st.delivered THEN 'delivered' WHEN st.order_id IS NOT NULL THEN 'cancelled'
+            ELSE 'undispatched' END AS status,
+       st.runner_id, st.distance, st.duration, l.rating
+FROM per p LEFT JOIN st USING (order_id) LEFT JOIN latest l USING (order_id)""")
+_RECEIPTS_BODY = ORDER_RECEIPTS_SQL[len(CLEANED_SQL):]
+_RECEIPTS_CTES, _RECEIPTS_SELECT = _RECEIPTS_BODY.rsplit("\nSELECT p.order_id", 1)
+DAILY_DELIVERY_KPIS_SQL = CLEANED_SQL + _RECEIPTS_CTES + """,
+receipts AS (SELECT p.order_id""" + _RECEIPTS_SELECT + """)
+SELECT CAST(order_time AS DATE) AS order_date, count(*) AS orders,
+       CAST(sum(pizzas) AS BIGINT) AS pizzas,
+       count(*) FILTER (WHERE status = 'delivered') AS delivered,
+       CAST(count(*) FILTER (WHERE status = 'delivered') AS DOUBLE) / count(*) AS success_rate,
+       CAST(coalesce(sum(price) FILTER (WHERE status = 'delivered'), 0) AS BIGINT) AS revenue,
+       CAST(sum(duration) FILTER (WHERE status = 'delivered') AS DOUBLE)
+         / count(duration) FILTER (WHERE status = 'delivered') AS mean_duration,
+       CAST(sum(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS DOUBLE)
+         / count(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+FROM receipts GROUP BY 1"""
+SALES_DISTRIBUTION_SQL = _sql("""
+SELECT pizza_name, count(*) AS items,
+       CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras)) AS BIGINT) AS revenue,
+       CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras)) AS DOUBLE)
+         / sum(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras))) OVER () AS revenue_share
+FROM dlines JOIN pizza_names USING (pizza_id) GROUP BY 1""")
+SALES_TOP_CUSTOMERS_SQL = _sql("""
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, customer_id) AS INTEGER) AS rank, *
+FROM (SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS items,
+             CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras)) AS BIGINT) AS spend
+      FROM dlines GROUP BY 1)
+ORDER BY spend DESC, customer_id LIMIT 10""")
+SALES_BY_PERIOD_SQL = _sql("""
+SELECT date_trunc('day', order_time)::TIMESTAMP AS period, count(DISTINCT order_id) AS orders,
+       count(*) AS items,
+       CAST(sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras)) AS BIGINT) AS revenue
+FROM dlines GROUP BY 1""")
+COURIER_SCORECARD_SQL = _sql(_LATEST + """,
+cnt AS (SELECT runner_id, count(DISTINCT order_id) AS dispatched,
+               count(DISTINCT order_id) FILTER (WHERE cancellation IS NULL) AS delivered
+        FROM runs GROUP BY 1),
+po AS (SELECT runner_id, order_id, max(distance) AS km FROM runs WHERE cancellation IS NULL
+       GROUP BY 1, 2),
+os AS (SELECT runner_id, sum(km) AS km,
+              CAST(sum(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS DOUBLE)
+                / count(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+       FROM po LEFT JOIN latest USING (order_id) GROUP BY 1),
+sp AS (SELECT runner_id, avg(CAST(distance AS DOUBLE) * 60 / duration) AS mean_kmph
+       FROM runs WHERE cancellation IS NULL AND distance IS NOT NULL AND duration <> 0 GROUP BY 1),
+lag AS (SELECT runner_id, CAST(sum(secs) AS DOUBLE) / (60 * count(*)) AS mean_pickup_minutes
+        FROM (SELECT p.runner_id, date_diff('second', o.t, p.pickup) AS secs
+              FROM (SELECT runner_id, order_id, min(pickup_time) pickup FROM runs
+                    WHERE pickup_time IS NOT NULL GROUP BY 1, 2) p
+              JOIN (SELECT order_id, min(order_time) t FROM order_lines GROUP BY 1) o USING (order_id))
+        GROUP BY 1)
+SELECT r.runner_id, r.registration_date, coalesce(dispatched, 0) AS dispatched,
+       coalesce(delivered, 0) AS delivered, CAST(coalesce(km, 0) AS DECIMAL(20,1)) AS km,
+       CAST(coalesce(km, 0) * 0.30 AS DECIMAL(20,2)) AS pay, mean_kmph, mean_pickup_minutes,
+       mean_rating
+FROM runners r LEFT JOIN cnt USING (runner_id) LEFT JOIN os USING (runner_id)
+LEFT JOIN sp USING (runner_id) LEFT JOIN lag USING (runner_id)""")
