@@ -361,3 +361,23 @@ WITH per AS (SELECT p.k, count(DISTINCT p.order_date) visits, count(m.product_id
 SELECT CAST(row_number() OVER (ORDER BY visits DESC, spend DESC, k) AS INT) AS rank,
        k AS customer_id, visits, items, spend
 FROM per ORDER BY visits DESC, spend DESC, k LIMIT 10"""
+
+CUSTOMER_360_SQL = f"""
+WITH j AS (SELECT upper(rtrim(customer_id)) AS k, min(join_date) AS join_date FROM members GROUP BY 1),
+r AS (SELECT p.k, p.order_date, p.product_id, m.product_name, m.price, m.product_id IS NOT NULL AS on_menu,
+             j.join_date
+      FROM {_KEYED} p LEFT JOIN menu m USING (product_id) LEFT JOIN j ON p.k = j.k),
+per AS (SELECT k, count(DISTINCT order_date) AS visit_days, min(order_date) AS first_visit,
+               max(order_date) AS last_visit, count(*) FILTER (WHERE on_menu) AS items,
+               CAST(coalesce(sum(price), 0) AS BIGINT) AS spend,
+               CAST(coalesce(sum(CASE WHEN on_menu THEN price * CASE WHEN product_id = 1 THEN 20 ELSE 10 END END), 0) AS BIGINT) AS points,
+               count(*) FILTER (WHERE on_menu AND order_date >= join_date) AS member_items
+        FROM r GROUP BY 1),
+fav AS (SELECT k, product_name FROM (
+          SELECT k, product_name, row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, product_name) rn
+          FROM r WHERE on_menu GROUP BY 1, 2) WHERE rn = 1)
+SELECT coalesce(per.k, j.k) AS customer_id, coalesce(visit_days, 0) AS visit_days, first_visit,
+       last_visit, coalesce(items, 0) AS items, coalesce(spend, 0) AS spend,
+       coalesce(points, 0) AS points, j.join_date, coalesce(member_items, 0) AS member_items,
+       fav.product_name AS favourite
+FROM per FULL JOIN j ON per.k = j.k LEFT JOIN fav ON fav.k = coalesce(per.k, j.k)"""

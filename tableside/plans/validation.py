@@ -106,3 +106,57 @@ def order_line_rule_violations(customer_orders: DataFrame, pizza_names: DataFram
         _rule(F.coalesce(F.col("_mixed"), F.lit(False)), "mixed_order")))
     out = rows.select(*LINE_COLUMNS, "_n", F.explode(reasons).alias("reason"))
     return _copies(out, F.col("_n")).drop("_n")
+
+
+# Reference SQL (DuckDB dialect) of both rule checks.
+_ID_LIST = "' *[0-9]+ *(, *[0-9]+ *)*'"
+_RAW_RUN = "order_id, runner_id, pickup_time, distance, duration, cancellation"
+DISPATCH_VIOLATIONS_SQL = f"""
+WITH first AS (SELECT order_id, min(order_time) AS t FROM customer_orders GROUP BY 1),
+known AS (SELECT DISTINCT runner_id, true AS known FROM runners),
+typed AS (
+  SELECT r.*, f.t, k.known,
+         CASE WHEN regexp_full_match(pickup_time,
+              '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS p,
+         NULLIF(trim(regexp_replace(distance, '[a-z]+', '', 'g')), '') AS d,
+         NULLIF(trim(regexp_replace(duration, '[a-z]+', '', 'g')), '') AS m
+  FROM runner_orders r LEFT JOIN first f USING (order_id) LEFT JOIN known k USING (runner_id))
+SELECT {_RAW_RUN}, 'bad_pickup' AS reason FROM typed
+  WHERE pickup_time IS NOT NULL AND pickup_time <> 'null' AND p IS NULL
+UNION ALL SELECT {_RAW_RUN}, 'bad_distance' FROM typed
+  WHERE d IS NOT NULL AND TRY_CAST(d AS DECIMAL(9,1)) IS NULL
+UNION ALL SELECT {_RAW_RUN}, 'bad_duration' FROM typed
+  WHERE m IS NOT NULL AND TRY_CAST(m AS INTEGER) IS NULL
+UNION ALL SELECT {_RAW_RUN}, 'no_order' FROM typed WHERE t IS NULL
+UNION ALL SELECT {_RAW_RUN}, 'no_runner' FROM typed WHERE known IS NULL
+UNION ALL SELECT {_RAW_RUN}, 'pickup_before_order' FROM typed WHERE p < t
+UNION ALL SELECT {_RAW_RUN}, 'repeat' FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_RAW_RUN}) AS rn FROM runner_orders) WHERE rn > 1"""
+
+_RAW_LINE = "order_id, customer_id, pizza_id, exclusions, extras, order_time"
+ORDER_LINE_VIOLATIONS_SQL = f"""
+WITH base AS (
+  SELECT *, row_number() OVER () AS rid,
+         exclusions IS NULL OR exclusions IN ('', 'null', 'NaN') AS ex_empty,
+         extras IS NULL OR extras IN ('', 'null', 'NaN') AS x_empty
+  FROM customer_orders),
+ids AS (
+  SELECT rid, unnest(list_transform(string_split(exclusions, ','),
+                                    lambda p: trim(p)::BIGINT)) AS tid
+  FROM base WHERE NOT ex_empty AND regexp_full_match(exclusions, {_ID_LIST})
+  UNION ALL
+  SELECT rid, unnest(list_transform(string_split(extras, ','), lambda p: trim(p)::BIGINT))
+  FROM base WHERE NOT x_empty AND regexp_full_match(extras, {_ID_LIST})),
+unknown AS (SELECT DISTINCT rid FROM ids WHERE tid NOT IN (SELECT topping_id FROM pizza_toppings)),
+mixed AS (SELECT order_id FROM customer_orders GROUP BY 1
+          HAVING count(DISTINCT customer_id) > 1 OR count(DISTINCT order_time) > 1)
+SELECT {_RAW_LINE}, 'bad_exclusions' AS reason FROM base
+  WHERE NOT ex_empty AND NOT regexp_full_match(exclusions, {_ID_LIST})
+UNION ALL SELECT {_RAW_LINE}, 'bad_extras' FROM base
+  WHERE NOT x_empty AND NOT regexp_full_match(extras, {_ID_LIST})
+UNION ALL SELECT {_RAW_LINE}, 'unknown_topping' FROM base WHERE rid IN (SELECT rid FROM unknown)
+UNION ALL SELECT {_RAW_LINE}, 'no_pizza' FROM base WHERE pizza_id IS NULL
+UNION ALL SELECT {_RAW_LINE}, 'unknown_pizza' FROM base
+  WHERE pizza_id IS NOT NULL AND pizza_id NOT IN (SELECT pizza_id FROM pizza_names)
+UNION ALL SELECT {_RAW_LINE}, 'mixed_order' FROM base WHERE order_id IN (SELECT order_id FROM mixed)"""

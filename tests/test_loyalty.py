@@ -24,6 +24,7 @@ CASES = [
     (jobs.loyalty_member_flag, loyalty.MEMBER_FLAG_SQL),
     (jobs.loyalty_member_ranking, loyalty.MEMBER_RANKING_SQL),
     (jobs.loyalty_top_customers, loyalty.TOP_CUSTOMERS_SQL),
+    (jobs.customer_360, loyalty.CUSTOMER_360_SQL),
 ]
 
 
