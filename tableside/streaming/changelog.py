@@ -101,6 +101,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(data_dir)
 
 
+def read_arrived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of every file of ``name`` that the stream reads."""
+    return (spark.read.schema(ddl(name)).option("pathGlobFilter", f"{name}*.parquet")
+            .parquet(data_dir))
+
+
 def run_to_changelog(stream: DataFrame, folder: str, output_mode: str) -> Changelog:
     """Run ``stream`` over all available input and store its micro-batches."""
     spark = stream.sparkSession

@@ -19,7 +19,7 @@ from tableside.plans.cleaning import RUN_COLUMNS, order_line_problems, parsed_or
 from tableside.plans.loyalty import points_expr
 from tableside.sources.tables import read_table
 from tableside.streaming.changelog import (
-    read_stream, run_to_changelog, stream_dir)
+    read_arrived, read_stream, run_to_changelog, stream_dir)
 
 # How long the order-line and dispatch streams wait for late rows before
 # join state is dropped (order lines arrive up to three days late).
@@ -150,7 +150,7 @@ def stream_dispatch_join(spark: SparkSession, data_dir: str) -> DataFrame:
                         "r_cancellation")
     log = run_to_changelog(out, folder, "append")
     pairs = log.read_all()
-    numbered = clean_order_lines_with_text(read_table(spark, data_dir, "customer_orders"))
+    numbered = clean_order_lines_with_text(read_arrived(spark, data_dir, "customer_orders"))
     if pairs is None:
         pairs = spark.createDataFrame([], out.schema)
     pairs = pairs.drop("_epoch").distinct()
@@ -193,7 +193,7 @@ def delivery_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_changelog(raw_runs.dropDuplicates(RUN_COLUMNS), f"{folder}/runs", "append")
     stored = lines_log.read_all()
     if stored is None:
-        stored = parsed_order_lines(read_table(spark, data_dir, "customer_orders")).limit(0)
+        stored = parsed_order_lines(read_arrived(spark, data_dir, "customer_orders")).limit(0)
     from pyspark.sql import Window
     order = Window.partitionBy("order_id").orderBy(
         F.col("pizza_id").asc_nulls_first(), F.col("_exclusions_text").asc_nulls_first(),
