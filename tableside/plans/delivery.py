@@ -184,3 +184,21 @@ SELECT runner_id, count(*) AS total_deliveries,
        CAST((200 * count(*) FILTER (WHERE cancellation IS NULL) + count(*))
             // (2 * count(*)) / 100 AS DECIMAL(5,2)) AS perc_successful
 FROM runs GROUP BY 1""")
+DISTANCE_BY_CUSTOMER_FIXED_SQL = _sql("""
+SELECT customer_id,
+       CAST((sum(q) + count(*) * 500000000) // (count(*) * 1000000000) / 10 AS DECIMAL(10,1))
+       AS dist_trav
+FROM (SELECT DISTINCT order_id, customer_id FROM order_lines) o
+JOIN (SELECT order_id,
+             CAST(sum(distance) * 10 AS HUGEINT) * 1000000000 // count(distance) AS q
+      FROM runs WHERE cancellation IS NULL GROUP BY 1 HAVING count(distance) > 0) d USING (order_id)
+GROUP BY 1""")
+SPEED_SQL = _sql("""
+SELECT runner_id, order_id,
+       CAST((sum(q) + count(q) * 500000000) // (count(q) * 1000000000) / 10 AS DECIMAL(10,1))
+       AS average_kmph
+FROM (SELECT runner_id, order_id,
+             CASE WHEN duration <> 0 THEN
+                  CAST(distance * 10 AS HUGEINT) * 60 * 1000000000 // duration END AS q
+      FROM runs WHERE cancellation IS NULL)
+GROUP BY 1, 2""")

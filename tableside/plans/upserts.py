@@ -117,3 +117,27 @@ def combine_ratings(rows: DataFrame) -> DataFrame:
 
 def upsert_ratings(store: TableStore, ratings: DataFrame, batch_id: str) -> DataFrame:
     return merge(store, "ratings", rating_batch(ratings), combine_ratings, batch_id)
+
+
+# Reference SQL (DuckDB dialect) of each merged table over all raw rows.
+MEMBERS_SQL = """
+SELECT upper(rtrim(customer_id)) AS customer_id, min(join_date) AS join_date
+FROM members WHERE join_date IS NOT NULL GROUP BY 1"""
+RATINGS_SQL = """
+SELECT order_id, rating, comments, rating_time, ratings FROM (
+  SELECT *, count(*) OVER (PARTITION BY order_id) AS ratings,
+         row_number() OVER (PARTITION BY order_id ORDER BY rating_time DESC,
+                            rating DESC NULLS LAST, comments DESC NULLS LAST) AS rn
+  FROM customer_ratings) WHERE rn = 1"""
+DISPATCHES_SQL = """
+SELECT order_id, runner_id, pickup AS pickup_time,
+       TRY_CAST(NULLIF(trim(regexp_replace(distance, '[a-z]+', '', 'g')), '') AS DECIMAL(9,1)) AS distance,
+       TRY_CAST(NULLIF(trim(regexp_replace(duration, '[a-z]+', '', 'g')), '') AS INTEGER) AS duration,
+       CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY pickup DESC NULLS LAST,
+             distance DESC NULLS LAST, duration DESC NULLS LAST, cancellation DESC NULLS LAST,
+             runner_id DESC) AS rn
+      FROM (SELECT *, CASE WHEN regexp_full_match(pickup_time,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup FROM runner_orders))
+WHERE rn = 1"""

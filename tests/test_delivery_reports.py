@@ -41,6 +41,8 @@ UNORDERED = [
     (jobs.delivery_distance_by_customer, delivery.DISTANCE_BY_CUSTOMER_SQL),
     (jobs.delivery_duration_range, delivery.DURATION_RANGE_SQL),
     (jobs.delivery_success_by_courier, delivery.SUCCESS_BY_COURIER_SQL),
+    (jobs.delivery_distance_by_customer_fixed, delivery.DISTANCE_BY_CUSTOMER_FIXED_SQL),
+    (jobs.delivery_speed, delivery.SPEED_SQL),
     (jobs.pricing_revenue, pricing.REVENUE_SQL),
     (jobs.pricing_revenue_fixed, pricing.REVENUE_FIXED_SQL),
     (jobs.pricing_revenue_with_extras, pricing.REVENUE_WITH_EXTRAS_SQL),
