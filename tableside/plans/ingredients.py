@@ -117,37 +117,50 @@ def recipe_arrays(recipes: DataFrame) -> DataFrame:
         F.array_distinct(F.collect_list("topping")).alias("recipe"))
 
 
-def line_portions(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+def line_portions(lines: DataFrame, recipes: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per (line, topping) with its portion count (at least 1).
 
     Portions = 1 if the topping is in the recipe and not excluded, plus the
-    number of times it is listed as an extra.
+    number of times it is listed as an extra. With ``keep_empty`` a line
+    without any topping keeps one row with a NULL topping and 0 portions.
     """
     with_recipe = lines.join(broadcast_if_small(recipe_arrays(recipes)), "pizza_id", "left")
     kept = F.array_except(F.coalesce(F.col("recipe"), F.array().cast("array<bigint>")),
                           F.col("exclusions"))
+    explode = F.explode_outer if keep_empty else F.explode
     return (with_recipe.withColumn("_all", F.concat(kept, F.col("extras")))
-            .withColumn("topping", F.explode(F.array_distinct("_all")))
+            .withColumn("topping", explode(F.array_distinct("_all")))
             .withColumn("portions", F.size(F.filter("_all", lambda t: t == F.col("topping"))))
             .drop("_all", "recipe"))
 
 
+def _fold_known(name: Column, order: Column, shown: Column) -> Column:
+    """``', '``-joined ``shown`` of rows with a known ``name``, ordered by ``order``."""
+    entries = F.collect_list(F.when(name.isNotNull(),
+                                    F.struct(order.alias("o"), shown.alias("s"))))
+    return F.array_join(F.transform(F.array_sort(entries), lambda x: x["s"]), ", ")
+
+
 def order_detail(lines: DataFrame, recipes: DataFrame, names: DataFrame,
                  toppings: DataFrame) -> DataFrame:
-    """Ingredient list per line: ``'Name: 2xA, B'`` ordered by bare topping name."""
+    """Ingredient list per line: ``'Name: 2xA, B'`` ordered by bare topping name.
+
+    One pass: lines are exploded into their toppings (a line without any
+    keeps one empty row), names are looked up in the broadcast topping
+    table, and the list is folded per line. The lines arrive clustered by
+    order from the line numbering, so the fold adds no shuffle.
+    """
     keyed = lines.join(names, "pizza_id")
-    portions = (line_portions(keyed, recipes)
-                .join(toppings, F.col("topping") == F.col("topping_id")))
+    portions = (line_portions(keyed, recipes, keep_empty=True)
+                .join(toppings, F.col("topping") == F.col("topping_id"), "left"))
     shown = F.when(F.col("portions") >= 2,
                    F.concat(F.col("portions").cast("string"), F.lit("x"), F.col("topping_name"))
                    ).otherwise(F.col("topping_name"))
-    lists = portions.groupBy("order_id", "line_no").agg(
-        _fold(F.col("topping_name"), shown).alias("_list"))
-    return (keyed.select("order_id", "line_no", "pizza_name")
-            .join(lists, ["order_id", "line_no"], "left")
-            .select("order_id", "line_no",
-                    F.concat(F.col("pizza_name"), F.lit(": "),
-                             F.coalesce(F.col("_list"), F.lit(""))).alias("order_detail")))
+    folded = portions.groupBy("order_id", "line_no", "pizza_name").agg(
+        _fold_known(F.col("topping_name"), F.col("topping_name"), shown).alias("_list"))
+    return folded.select("order_id", "line_no",
+                         F.concat(F.col("pizza_name"), F.lit(": "), F.col("_list"))
+                         .alias("order_detail"))
 
 
 def usage(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -158,27 +171,41 @@ def usage(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFram
             .orderBy(F.desc("total_quantity"), F.asc("topping_name")))
 
 
-def _named_list(lines: DataFrame, column: str, toppings: DataFrame, label: str) -> DataFrame:
-    """Per line: ``label`` + names of its distinct known ids in first-listed order."""
-    items = (lines.select("order_id", "line_no",
-                          F.posexplode(F.array_distinct(column)).alias("pos", "tid"))
-             .join(toppings, F.col("tid") == F.col("topping_id")))
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "topping_name")))
-    return items.groupBy("order_id", "line_no").agg(
-        F.concat(F.lit(label), F.array_join(F.transform(ordered, lambda x: x["topping_name"]),
-                                            ", ")).alias(column))
+def _tagged(column: str, kind: int) -> Column:
+    """Distinct ids of a list as (kind, first position, id) structs."""
+    return F.transform(F.array_distinct(column),
+                       lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("pos"),
+                                             x.alias("tid")))
 
 
 def order_label(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Readable label per line: ``'Name - Exclude a, b - Extra c'``."""
+    """Readable label per line: ``'Name - Exclude a, b - Extra c'``.
+
+    Excluded and extra ids are tagged with their kind and first position,
+    exploded together (a line without modifiers keeps one empty row), named
+    through the broadcast topping table and folded back per line in one
+    aggregation.
+    """
     keyed = lines.join(names, "pizza_id")
-    excl = _named_list(keyed, "exclusions", toppings, " - Exclude ")
-    extra = _named_list(keyed, "extras", toppings, " - Extra ")
-    return (keyed.select("order_id", "line_no", "pizza_id", "pizza_name")
-            .join(excl, ["order_id", "line_no"], "left")
-            .join(extra, ["order_id", "line_no"], "left")
-            .select("order_id", "line_no", "pizza_id",
-                    F.concat_ws("", "pizza_name", "exclusions", "extras").alias("order_item")))
+    items = (keyed.select("order_id", "line_no", "pizza_id", "pizza_name",
+                          F.explode_outer(F.concat(_tagged("exclusions", 0),
+                                                   _tagged("extras", 1))).alias("_m"))
+             .join(toppings, F.col("_m.tid") == F.col("topping_id"), "left"))
+    known = F.col("topping_name").isNotNull()
+
+    def names_of(kind: int) -> Column:
+        return _fold_known(F.when(known & (F.col("_m.kind") == kind), F.col("topping_name")),
+                           F.col("_m.pos"), F.col("topping_name"))
+
+    folded = items.groupBy("order_id", "line_no", "pizza_id", "pizza_name").agg(
+        names_of(0).alias("_excluded"), names_of(1).alias("_extra"))
+
+    def part(label: str, col: str) -> Column:
+        return F.when(F.col(col) != "", F.concat(F.lit(label), F.col(col)))
+
+    return folded.select("order_id", "line_no", "pizza_id",
+                         F.concat_ws("", "pizza_name", part(" - Exclude ", "_excluded"),
+                                     part(" - Extra ", "_extra")).alias("order_item"))
 
 
 # Reference SQL (DuckDB dialect) of each report, built on the cleaned frames.
