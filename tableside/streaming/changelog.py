@@ -56,20 +56,25 @@ class Changelog:
         (self.spark.createDataFrame([(epoch, path)], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/{COMMITS}"))
 
-    def read_all(self, schema: str | None = None) -> DataFrame | None:
-        """Every row of every committed epoch (one folder per epoch)."""
+    def read_all(self) -> DataFrame | None:
+        """Every row of every committed epoch.
+
+        All epoch folders are read with one glob; rows are kept when their
+        folder is a committed one (a semi-join against the commit log), so
+        folders left by an interrupted attempt are ignored and no list of
+        folders passes through the driver.
+        """
         commits = self._commits()
-        if commits is None:
+        if commits is None or commits.filter(F.col("path").isNotNull()).limit(1).count() == 0:
             return None
-        # One commit row per epoch folder: bounded by the number of triggers.
-        paths = [r.path for r in commits.filter(F.col("path").isNotNull())
-                 .groupBy("epoch").agg(F.min("path").alias("path")).collect()]
-        if not paths:
-            return None
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+        # One folder per epoch, should an epoch ever be committed twice.
+        committed = (commits.filter(F.col("path").isNotNull())
+                     .groupBy("epoch").agg(F.min("path").alias("path"))
+                     .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("_folder")))
+        rows = self.spark.read.parquet(f"{self.root}/epoch=*")
+        return (rows.withColumn("_folder", folder)
+                .join(committed, "_folder", "left_semi").drop("_folder"))
 
     def read_latest(self, keys: list[str]) -> DataFrame | None:
         """Per key, the row written by the latest epoch (for update-mode outputs)."""
