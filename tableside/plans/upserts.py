@@ -30,7 +30,7 @@ def merge(store: TableStore, name: str, batch: DataFrame,
     ``combine`` reduces the union of stored and new rows to one row per key.
     A batch id that was merged before leaves the table unchanged.
     """
-    if batch_id in store.batches(name):
+    if store.has_batch(name, batch_id):
         return store.read(name)
     current = store.read(name)
     rows = batch if current is None else current.unionByName(batch)
@@ -90,7 +90,7 @@ def current_dispatches(state: DataFrame) -> DataFrame:
 
 def upsert_dispatches(store: TableStore, runner_orders: DataFrame, batch_id: str) -> DataFrame:
     """Merge raw dispatch rows; unparsable values of the batch are quarantined."""
-    if batch_id not in store.batches("dispatch_quarantine"):
+    if not store.has_batch("dispatch_quarantine", batch_id):
         store.write("dispatch_quarantine", delivery_value_problems(runner_orders),
                     batches=[batch_id])
     state = merge(store, "dispatch_state", dispatch_batch(runner_orders), combine_dispatches,

@@ -60,14 +60,13 @@ class TableStore:
                .orderBy(F.desc("stamp")).select("path").first())
         return row.path if row else None
 
-    def batches(self, name: str) -> set[str]:
-        """Batch ids already merged into ``name``."""
+    def has_batch(self, name: str, batch: str) -> bool:
+        """Whether batch id ``batch`` was already merged into ``name``."""
         log = self._log()
         if log is None:
-            return set()
-        rows = (log.filter((F.col("table_name") == name) & F.col("batch").isNotNull())
-                .select("batch").distinct().collect())
-        return {r.batch for r in rows}
+            return False
+        hits = log.filter((F.col("table_name") == name) & (F.col("batch") == batch))
+        return hits.limit(1).count() > 0
 
     def read(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
