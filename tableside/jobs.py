@@ -17,6 +17,7 @@ from tableside.plans import (
 from tableside.sources import ingest
 from tableside.sources.store import TableStore
 from tableside.plans.cleaning import Cleaned
+from tableside.session import work_dir
 from tableside.sources.tables import Tables
 
 
@@ -504,6 +505,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_dir(spark)  # models checkpoint their scores to the shared folder
     c = _clean(spark, data_dir)
     return models.order_features(order_receipts(spark, data_dir), c.order_lines)
 
