@@ -410,6 +410,11 @@ def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
                                       t.customer_ratings)
 
 
+def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return profiles.courier_daily_load(c.runs, c.parsed_lines)
+
+
 def sales_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return profiles.sales_distribution(t.cleaned.delivered_lines, t.dim("pizza_names"))

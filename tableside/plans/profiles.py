@@ -133,6 +133,30 @@ def courier_scorecard(runners: DataFrame, runs: DataFrame, order_lines: DataFram
                     "mean_kmph", "mean_pickup_minutes", "mean_rating"))
 
 
+def courier_daily_load(runs: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per courier and order date: dispatched, delivered and cancelled orders,
+    delivered km and delivery minutes, for shift planning.
+
+    An order's date is the date of its earliest order time; its delivered km
+    and minutes come from its delivered dispatch rows of that courier
+    (largest distance, longest duration).
+    """
+    dates = order_lines.groupBy("order_id").agg(
+        F.to_date(F.min("order_time")).alias("order_date"))
+    per_order = runs.groupBy("runner_id", "order_id").agg(
+        F.max(F.col("cancellation").isNull()).alias("_delivered"),
+        F.max(F.col("cancellation").isNotNull()).alias("_cancelled"),
+        F.max(F.when(F.col("cancellation").isNull(), F.col("distance"))).alias("_km"),
+        F.max(F.when(F.col("cancellation").isNull(), F.col("duration"))).alias("_minutes"))
+    return (per_order.join(dates, "order_id")
+            .groupBy("runner_id", "order_date").agg(
+                F.count(F.lit(1)).alias("dispatched"),
+                F.count_if("_delivered").alias("delivered"),
+                F.count_if("_cancelled").alias("cancelled"),
+                F.coalesce(F.sum("_km"), F.lit(0)).cast("decimal(20,1)").alias("km"),
+                F.coalesce(F.sum("_minutes"), F.lit(0)).cast("bigint").alias("minutes")))
+
+
 def sales_distribution(delivered_lines: DataFrame, names: DataFrame) -> DataFrame:
     """Delivered pizzas and revenue per pizza name with each name's revenue share."""
     per = (delivered_lines.join(names, "pizza_id")
@@ -245,3 +269,16 @@ SELECT r.runner_id, r.registration_date, coalesce(dispatched, 0) AS dispatched,
        mean_rating
 FROM runners r LEFT JOIN cnt USING (runner_id) LEFT JOIN os USING (runner_id)
 LEFT JOIN sp USING (runner_id) LEFT JOIN lag USING (runner_id)""")
+COURIER_DAILY_LOAD_SQL = _sql("""
+SELECT runner_id, order_date, count(*) AS dispatched,
+       count(*) FILTER (WHERE d) AS delivered, count(*) FILTER (WHERE c) AS cancelled,
+       CAST(coalesce(sum(km), 0) AS DECIMAL(20,1)) AS km,
+       CAST(coalesce(sum(m), 0) AS BIGINT) AS minutes
+FROM (SELECT runner_id, order_id, bool_or(cancellation IS NULL) AS d,
+             bool_or(cancellation IS NOT NULL) AS c,
+             max(distance) FILTER (WHERE cancellation IS NULL) AS km,
+             max(duration) FILTER (WHERE cancellation IS NULL) AS m
+      FROM runs GROUP BY 1, 2) p
+JOIN (SELECT order_id, CAST(min(order_time) AS DATE) AS order_date FROM order_lines GROUP BY 1) o
+USING (order_id)
+GROUP BY 1, 2""")

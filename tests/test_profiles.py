@@ -16,6 +16,7 @@ CASES = [
     (jobs.sales_distribution, profiles.SALES_DISTRIBUTION_SQL, False),
     (jobs.sales_top_customers, profiles.SALES_TOP_CUSTOMERS_SQL, True),
     (jobs.sales_by_period, profiles.SALES_BY_PERIOD_SQL, False),
+    (jobs.courier_daily_load, profiles.COURIER_DAILY_LOAD_SQL, False),
 ]
 
 
