@@ -77,6 +77,7 @@ def test_order_line_parsing_keeps_repeats_and_drops_malformed(spark):
 
 
 def test_delivery_value_parsing(spark):
+    # Made-up courier entries in the formats and mistakes couriers type.
     df = spark.createDataFrame(
         [("20km", "32 minutes", "2020-01-01 18:15:34"), ("23.4 km", "20 mins", "null"),
          ("12.5KM", "9 Minutes", "2020-13-01 00:00:00"), ("7  km", "25mins", None),
@@ -97,6 +98,7 @@ def test_recipes_split_and_drop_null(spark):
 
 
 def test_customer_key_ignores_case_and_trailing_spaces(spark):
+    # Made-up customer ids.
     df = spark.createDataFrame([("c000012345 ",), ("C000012345",), (" C1",)], "c string")
     got = [r.k for r in df.select(parsing.customer_key(F.col("c")).alias("k")).collect()]
     assert got == ["C000012345", "C000012345", " C1"]
