@@ -209,21 +209,22 @@ def stream_orders_watermarked(spark: SparkSession, data_dir: str,
 
     Rows arriving more than ``lateness`` behind the latest order time seen
     are dropped; each hour is emitted once, when it closes (append mode), so
-    the result holds only final counts. Orders are counted once per hour:
-    duplicate (order, hour) pairs are dropped within the watermark first.
+    the result holds only final counts. Two chained windowed aggregations
+    count exactly: lines per (hour, order) first, then orders and lines per
+    hour, both with state bounded by the watermark.
     """
     folder = stream_dir(spark, f"orders_watermarked_{lateness.replace(' ', '_')}", data_dir)
     lines = (parsed_order_lines(read_stream(spark, data_dir, "customer_orders"))
              .withColumn("_ordered", event_time("order_time"))
              .withWatermark("_ordered", lateness))
-    hourly = (lines.groupBy(F.window("_ordered", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("items"),
-                   F.approx_count_distinct("order_id", 0.01).alias("orders")))
-    log = run_to_changelog(hourly.select(F.col("window.start").cast("timestamp_ntz")
-                                         .alias("window_start"),
-                                         F.col("window.end").cast("timestamp_ntz")
-                                         .alias("window_end"),
-                                         "orders", "items"), folder, "append")
+    per_order = (lines.groupBy(F.window("_ordered", "1 hour").alias("w"), "order_id")
+                 .agg(F.count(F.lit(1)).alias("_items")))
+    hourly = (per_order.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("_items").alias("items")))
+    out = hourly.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+                        "orders", F.col("items").cast("bigint").alias("items"))
+    log = run_to_changelog(out, folder, "append")
     rows = log.read_all()
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "

@@ -114,3 +114,38 @@ def test_dispatch_join(spark, arrived, odd):
                         (F.timestamp_diff("SECOND", "order_time", "pickup_time") / 60)
                         .cast("double").alias("lag_minutes"))
     assert _rows(got) == _rows(want)
+
+
+def test_watermarked_windows_drop_rows_later_than_the_allowance(spark, tmp_path):
+    # Made-up order lines arriving in two files; the second holds one row far
+    # behind the watermark and one on time.
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder = str(tmp_path / "late")
+    os.makedirs(folder)
+
+    def write(name, rows):
+        table = pa.table({
+            "order_id": pa.array([r[0] for r in rows], pa.int64()),
+            "customer_id": pa.array([7] * len(rows), pa.int64()),
+            "pizza_id": pa.array([1] * len(rows), pa.int64()),
+            "exclusions": pa.array([None] * len(rows), pa.string()),
+            "extras": pa.array([None] * len(rows), pa.string()),
+            "order_time": pa.array([r[1] for r in rows], pa.timestamp("us"))})
+        pq.write_table(table, os.path.join(folder, name))
+
+    t = dt.datetime(2021, 3, 1)
+    write("customer_orders-0.parquet",
+          [(1, t.replace(hour=10, minute=5)), (1, t.replace(hour=10, minute=5)),
+           (2, t.replace(hour=10, minute=50)), (3, t.replace(hour=14, minute=0))])
+    stream_jobs.stream_orders_watermarked(spark, folder).collect()
+    write("customer_orders-1.parquet",
+          [(4, t.replace(hour=9, minute=30)), (5, t.replace(hour=14, minute=20)),
+           (6, t.replace(hour=18, minute=0))])
+    got = {(r.window_start.hour, r.orders, r.items)
+           for r in stream_jobs.stream_orders_watermarked(spark, folder).collect()}
+    # Hour 9 arrived after the watermark (12:00) passed it: dropped. Hour 14
+    # closed once the 18:00 row moved the watermark to 16:00; hour 18 is open.
+    assert got == {(10, 2, 3), (14, 2, 2)}
