@@ -51,7 +51,7 @@ def combine_members(rows: DataFrame) -> DataFrame:
 
 
 def upsert_members(store: TableStore, members: DataFrame, batch_id: str) -> DataFrame:
-    return merge(store, "members", member_batch(members), combine_members, batch_id)
+    return merge(store, "members_dim", member_batch(members), combine_members, batch_id)
 
 
 # --- dispatch rows -------------------------------------------------------
@@ -116,7 +116,7 @@ def combine_ratings(rows: DataFrame) -> DataFrame:
 
 
 def upsert_ratings(store: TableStore, ratings: DataFrame, batch_id: str) -> DataFrame:
-    return merge(store, "ratings", rating_batch(ratings), combine_ratings, batch_id)
+    return merge(store, "ratings_current", rating_batch(ratings), combine_ratings, batch_id)
 
 
 # Reference SQL (DuckDB dialect) of each merged table over all raw rows.

@@ -45,24 +45,27 @@ def build_session(master: str | None = None, app_name: str = "tableside",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for stored tables, checkpoints and stream progress.
+    """The shared folder for stored tables, stream progress and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only a local session
-    without it gets a private temporary folder, which is then also set as
-    the checkpoint folder; a cluster session without it is a configuration
-    error, since a machine-local folder is invisible to other executors.
+    It is ``<spark.checkpoint.dir>/tableside``, read from the session, so a
+    restarted application finds the tables and stream checkpoints of the
+    previous one. Only a local session without that setting gets a private
+    temporary folder, which is then also set as the checkpoint folder; a
+    cluster session without it is a configuration error, since a
+    machine-local folder is invisible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return f"{configured.rstrip('/')}/tableside"
+    current = sc.getCheckpointDir()
+    if current:
+        return f"{current.rstrip('/')}/tableside"
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="tableside-")
     sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().rstrip("/")
+    return f"{path}/tableside"

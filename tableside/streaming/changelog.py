@@ -23,6 +23,9 @@ from tableside.session import work_dir
 from tableside.sources.tables import ddl
 
 COMMITS = "_commits"
+# Layout version of stream folders; a changed query gets fresh checkpoints
+# instead of resuming from state it cannot read.
+STREAM_LAYOUT = "v1"
 COMMIT_SCHEMA = "epoch bigint, path string"
 
 
@@ -93,7 +96,7 @@ def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     previous run stopped.
     """
     digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}/{digest}"
+    return f"{work_dir(spark)}/streams/{STREAM_LAYOUT}/{job}/{digest}"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
