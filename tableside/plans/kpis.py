@@ -1,8 +1,8 @@
 """Headline delivery KPIs, each a single-row result.
 
-The classic duration KPIs read whole minutes as if they were seconds (the
-original interval cast did), so they come out 60 times too small; the
-``*_fixed`` forms use minutes.
+The classic duration KPIs read the unitless minutes as an interval of
+seconds, so they come out 60 times too small; the ``*_fixed`` forms use
+minutes.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Order volume reports.
 
-Each report comes in two forms. The classic form counts the modifier grain
-(``mods``: one row per pizza and modifier position), as the original case
-study did, so a pizza with two exclusions counts twice. The ``*_fixed``
+Each report comes in two forms. The classic form keeps the long-standing
+definition and counts the modifier grain (``mods``: one row per pizza and
+modifier position), so a pizza with two exclusions counts twice. The ``*_fixed``
 form counts pizzas at line grain and calls an order delivered only when a
 dispatch row for it has no cancellation.
 

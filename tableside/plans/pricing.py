@@ -51,7 +51,7 @@ def name_price() -> Column:
 
 def profit_as_written(mods: DataFrame, names: DataFrame, runs: DataFrame,
                       per_km: Decimal = PAY_PER_KM) -> DataFrame:
-    """Revenue, per-km cost and courier pay combined as the original report did.
+    """Revenue, per-km cost and courier pay combined as the classic report does.
 
     Distance is summed per modifier row, added to revenue, and multiplied by
     the number of distinct couriers.
