@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableside.llm.joins import salted_left_join
 from tableside.session import work_dir
 
 
@@ -102,7 +103,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> Da
     split = pages.select("page_id", *parts)
     ruled = host_rules(split.select("host").distinct(), rules)
     first = F.get(F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["path"])), F.lit(0))
-    decided = split.join(ruled, "host", "left").select("page_id", "host", "path", first.alias("fit")).checkpoint()
+    decided = salted_left_join(split, ruled, "host", ["page_id", "path"]).select("page_id", "host", "path", first.alias("fit")).checkpoint()
 
     linked = F.explode(F.regexp_extract_all("html", F.lit(LINKED_HOST), F.lit(1)))
     links = (pages.select(parts[0].alias("src"), linked.alias("dst"))
@@ -118,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> Da
     blocked = (distrust.unionByName(trust.withColumn("rank", -F.col("rank"))).groupBy("host")
                .agg(F.sum("rank").alias("against")).where(F.col("against") > threshold)
                .select("host", F.lit("block").alias("by_host")))
-    return decided.join(blocked, "host", "left").select(
+    return salted_left_join(decided, blocked, "host", ["page_id", "path"]).select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", "by_host", F.lit("allow")).alias("verdict"))
 
