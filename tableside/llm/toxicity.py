@@ -162,7 +162,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
               .withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(sample_rows))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", "draw").checkpoint()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "draw").checkpoint()
     terms, clean = learn_terms(sample.where("draw % 2 = 0"))
     if not terms:
         return ToxicityModel({}, [], NO_TERMS)
