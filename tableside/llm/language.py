@@ -30,7 +30,8 @@ LONGEST_WORD = 20  # longer runs of letters are cut here; all parts count
 LONGEST_PIECE = 12
 ROUNDS = 4
 SMOOTHING = 0.1
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
+BATCH = 8_192
 UNDETERMINED = "und"
 
 
@@ -60,7 +61,7 @@ def words_of(text: str | None) -> list[str]:
 
 def lattice(words: Sequence[str], pieces: dict[str, int]) -> np.ndarray:
     """Row of the piece that ends at each position, by length: (word, end, length), 0 where there is none."""
-    rows = np.zeros((len(words), LONGEST_WORD + 2, LONGEST_PIECE + 1), np.int32)
+    rows = np.zeros((len(words), LONGEST_WORD + 2, LONGEST_PIECE + 1), np.uint16)
     find, spots, found = pieces.get, [], []
     for number, word in enumerate(words):
         marked = WORD_START + word
@@ -116,7 +117,9 @@ def fit_language_model(counts: pd.DataFrame, priors: dict[str, float], pieces: d
     chances = np.full((len(pieces) + 2, len(languages)), 1 / (len(pieces) + 1))
     for _ in range(ROUNDS):
         chances[0] = 0
-        chances = expected_counts(rows, lengths, seen, chances) + SMOOTHING
+        parts = (slice(i, i + BATCH) for i in range(0, len(rows), BATCH))
+        chances = sum((expected_counts(rows[part], lengths[part], seen[part], chances) for part in parts),
+                      np.full_like(chances, SMOOTHING))
         chances[0] = 0
         chances /= chances.sum(axis=0)
     return LanguageModel(pieces, languages, chances, np.log([priors[language] for language in languages]))
@@ -138,8 +141,8 @@ class LanguageScorer:
         new = list({word for words in texts for word in words} - self.places.keys())
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         parts = [self.scores]
-        for i in range(0, len(new), 1 << 13):
-            part = new[i:i + (1 << 13)]
+        for i in range(0, len(new), BATCH):
+            part = new[i:i + BATCH]
             sums = forward(lattice(part, self.model.pieces), self.model.chances)
             parts.append(np.log(sums[[len(word) + 1 for word in part], np.arange(len(part))]))
         self.scores = np.concatenate(parts)
@@ -156,7 +159,7 @@ class LanguageScorer:
         return names, chances
 
 
-def train_language_model(docs: DataFrame, pieces: dict[str, int], sample_rows: int = 8_000) -> LanguageModel:
+def train_language_model(docs: DataFrame, pieces: dict[str, int], sample_rows: int = 2_000) -> LanguageModel:
     """Fit on at most ``sample_rows`` documents with a ``lang``, chosen by a hash of their id.
 
     Only words and counts of these documents reach the driver.
