@@ -30,8 +30,9 @@ LONGEST_WORD = 20  # longer runs of letters are cut here; all parts count
 LONGEST_PIECE = 12
 ROUNDS = 4
 SMOOTHING = 0.1
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 500_000
 BATCH = 8_192
+TEXTS = 1_000
 UNDETERMINED = "und"
 
 
@@ -45,36 +46,42 @@ class LanguageModel(NamedTuple):
 
 
 def load_pieces(model_path: str) -> dict[str, int]:
-    """Lower-case pieces of letters in a vocabulary file, numbered from 2."""
+    """Lower-case pieces of letters in a vocabulary file, numbered from 2, and 0 for each mere beginning of one."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     names = (model.id_to_piece(i) for i in range(model.get_piece_size()))
     usable = [name for name in names if len(name) <= LONGEST_PIECE and name == name.lower()
               and LETTERS.fullmatch(name.removeprefix(WORD_START) or "a")]
-    return {name: row for row, name in enumerate(usable, 2)}
+    return {name[:i]: 0 for name in usable for i in range(1, len(name))} | {
+        name: row for row, name in enumerate(usable, 2)}
 
 
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters, cut to at most ``LONGEST_WORD`` letters."""
-    return [word[i:i + LONGEST_WORD] for word in LETTERS.findall((text or "").lower())
-            for i in range(0, len(word), LONGEST_WORD)]
+    words = LETTERS.findall((text or "").lower())
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [word[i:i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
 
 
 def lattice(words: Sequence[str], pieces: dict[str, int]) -> np.ndarray:
     """Row of the piece that ends at each position, by length: (word, end, length), 0 where there is none."""
-    rows = np.zeros((len(words), LONGEST_WORD + 2, LONGEST_PIECE + 1), np.uint16)
-    find, spots, found = pieces.get, [], []
+    ends, lengths = max(map(len, words), default=0) + 2, LONGEST_PIECE + 1
+    rows, find, spots, found = np.zeros(len(words) * ends * lengths, np.uint16), pieces.get, [], []
     for number, word in enumerate(words):
-        marked = WORD_START + word
-        for end in range(1, len(marked) + 1):
-            spots.append((number, end, 1))
-            found.append(find(marked[end - 1:end], 1))
-            for start in range(max(0, end - LONGEST_PIECE), end - 1):
-                if row := find(marked[start:end]):
-                    spots.append((number, end, end - start))
+        marked, origin = WORD_START + word, number * ends * lengths
+        for start in range(len(marked)):
+            spot = origin + start * lengths
+            spots.append(spot + lengths + 1)
+            found.append(find(marked[start]) or 1)
+            for length in range(2, min(LONGEST_PIECE, len(marked) - start) + 1):
+                row = find(marked[start:start + length])
+                if row is None:  # no piece begins like this
+                    break
+                if row:
+                    spots.append(spot + length * (lengths + 1))
                     found.append(row)
-    if spots:
-        rows[tuple(np.array(spots).T)] = found
-    return rows
+    rows[spots] = found
+    return rows.reshape(len(words), ends, lengths)
 
 
 def forward(rows: np.ndarray, chances: np.ndarray) -> np.ndarray:
@@ -114,7 +121,7 @@ def fit_language_model(counts: pd.DataFrame, priors: dict[str, float], pieces: d
     rows = lattice(list(table.index), pieces)
     lengths = np.array([len(word) + 1 for word in table.index], int)
     seen = table.to_numpy(float)
-    chances = np.full((len(pieces) + 2, len(languages)), 1 / (len(pieces) + 1))
+    chances = np.full((max(pieces.values(), default=1) + 1, len(languages)), 1 / (len(pieces) + 1))
     for _ in range(ROUNDS):
         chances[0] = 0
         parts = (slice(i, i + BATCH) for i in range(0, len(rows), BATCH))
@@ -138,7 +145,7 @@ class LanguageScorer:
         texts = [words_of(text) for text in texts]
         if len(self.places) > KNOWN_WORDS:
             self.places, self.scores = {}, self.scores[:0]
-        new = list({word for words in texts for word in words} - self.places.keys())
+        new = sorted({word for words in texts for word in words} - self.places.keys(), key=len)
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         parts = [self.scores]
         for i in range(0, len(new), BATCH):
@@ -187,7 +194,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = LanguageScorer(model)
         for texts in batches:
-            parts = [scorer.predict(texts[i:i + 500]) for i in range(0, len(texts), 500)]
+            parts = [scorer.predict(texts[i:i + TEXTS]) for i in range(0, len(texts), TEXTS)]
             yield pd.DataFrame({"lang_pred": [name for names, _ in parts for name in names],
                                 "score": [chance for _, chances in parts for chance in chances]})
 
