@@ -29,6 +29,7 @@ from tableside.session import work_dir
 
 SEED = 42
 BLOCK = 1 << 15
+LAST_ID = (1 << 63) - 1
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -63,6 +64,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     null ``doc_id`` is kept but never names a group unless all of its
     documents lack one. Other columns are ignored.
     """
+    return _grouped(docs, shingle_words).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Documents with the smallest ``doc_id`` of each near-duplicate group, with all their columns.
+
+    Of rows with equal id and text one stays. Ids that are null come last.
+    """
+    place = F.coalesce("doc_id", F.lit(LAST_ID)).alias("place")
+    kept = (_grouped(docs, shingle_words).groupBy("root").agg(F.min(F.struct(place, "version")).alias("first"))
+            .select("first.*"))
+    return (docs.select(F.struct("*").alias("row"), place, F.xxhash64("text").alias("version"))
+            .join(kept, ["place", "version"], "left_semi").dropDuplicates(["place", "version"]).select("row.*"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Every document's ``print``, ``version`` (a hash of its text), ``component_id`` and group, named by ``root``."""
     work_dir(docs.sparkSession)
 
     @F.pandas_udf("long")
@@ -70,14 +89,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         for texts in batches:
             yield pd.Series([simhash(text, shingle_words) for text in texts], dtype="int64")
 
-    prints = docs.select("doc_id", fingerprint("text").alias("print")).checkpoint()
+    prints = docs.select("doc_id", F.xxhash64("text").alias("version"), fingerprint("text").alias("print")).checkpoint()
     classes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(close_pairs(classes.select("print")))
     classes = classes.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
     firsts = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(classes.join(firsts, "root").select("print", "component_id"), "print")
-            .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+    return prints.join(classes.join(firsts, "root").select("print", "root", "component_id"), "print")
 
 
 def close_pairs(prints: DataFrame) -> DataFrame:
