@@ -15,11 +15,11 @@ from tableside.session import work_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Smallest reachable node for every node that has a link.
+    """Smallest reachable node for every node that reaches a smaller one.
 
     ``edges`` holds two comparable columns ``a`` and ``b``; direction, repeats
-    and self-links don't matter. Returns ``node`` and ``root``; nodes that
-    appear in no link (or only in a self-link) are absent, as are null ends.
+    and self-links don't matter. Returns ``node`` and ``root``. The roots
+    themselves are absent, as are nodes without a link and null ends.
     """
     work_dir(edges.sparkSession)
     stars = edges.where("a <> b").select(
