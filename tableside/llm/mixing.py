@@ -27,8 +27,9 @@ DIMENSIONS = ("source", "lang", "topic")
 STEM_BYTES = 6
 FEATURES = 1024
 NO_TOPIC = -1
-TOLERANCE = 1e-3
+TOLERANCE = 5e-3
 LEAST_PROGRESS = 0.7
+CELLS_PER_TASK = 100_000
 SAMPLE_CHARS = 20_000
 SEED = 42
 
@@ -110,25 +111,29 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     other where combinations are missing, as when a topic has one language; then
     it ends once a sweep brings the sums hardly nearer.
     """
-    cells = cells.where("tokens > 0").withColumn("factor", F.lit(1.0)).checkpoint()
-    total = cells.agg(F.sum("tokens")).first()[0]
+    cells = cells.where("tokens > 0").withColumn("factor", F.lit(1.0))
+    total, count = cells.agg(F.sum("tokens"), F.count("*")).first()
+    tasks = 1 + count // CELLS_PER_TASK  # a few thousand cells need no shuffles
+    cells = cells.coalesce(tasks).checkpoint()
     if not total:
         return cells
     wanted = {}
     for dimension, target in targets.items():
         now = cells.groupBy(dimension).agg((F.sum("tokens") / total).alias("now"))
         goal = now.join(target.select(dimension, "share"), dimension, "left").select(
-            dimension, F.coalesce("share", "now").alias("share")).where("share > 0").checkpoint()
+            dimension, F.coalesce("share", "now").alias("share")).where("share > 0").coalesce(tasks).checkpoint()
         wanted[dimension] = goal.withColumn("goal", F.col("share") * total / goal.agg(F.sum("share")).first()[0])
     before = float("inf")
     while True:
-        error = 0.0
+        cells = cells.withColumn("off", F.lit(0.0))
         for dimension, goal in wanted.items():
             sums = cells.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("factor")).alias("sum"))
-            scales = sums.join(goal, dimension).select(dimension, (F.col("goal") / F.col("sum")).alias("scale")).checkpoint()
-            error = max(error, scales.agg(F.max(F.abs(F.col("scale") - 1))).first()[0] or 0.0)
-            cells = cells.join(scales, dimension).withColumn("factor", F.col("factor") * F.col("scale")).drop("scale")
-        cells = cells.checkpoint()
+            scales = sums.join(goal, dimension).select(dimension, (F.col("goal") / F.col("sum")).alias("scale"))
+            cells = (cells.join(scales, dimension).withColumn("factor", F.col("factor") * F.col("scale"))
+                     .withColumn("off", F.greatest("off", F.abs(F.col("scale") - 1))).drop("scale"))
+        cells = cells.coalesce(tasks).checkpoint()
+        error = cells.agg(F.max("off")).first()[0]
+        cells = cells.drop("off")
         if error < TOLERANCE or error > LEAST_PROGRESS * before:
             return cells
         before = error
