@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tableside.session import work_dir
 
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node for every node that reaches a smaller one.
@@ -24,8 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     work_dir(edges.sparkSession)
     stars = edges.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct().checkpoint()
+    tasks = 1 + stars.count() // LINKS_PER_TASK  # a small graph needs no shuffles
+    stars = stars.coalesce(tasks)
     while True:
-        stars = _small_star(_large_star(stars)).checkpoint()
+        stars = _small_star(_large_star(stars)).coalesce(tasks).checkpoint()
         heads = stars.select(F.col("root").alias("node")).distinct()
         if stars.join(heads, "node", "left_semi").isEmpty():
             return stars
