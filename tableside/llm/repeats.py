@@ -34,8 +34,8 @@ from tableside.session import work_dir
 WINDOW = 100
 GRAM = 32
 BLOCK = 1 << 18
-RUNS_PER_TABLE = 2_000_000
-RUNS_PER_SORT = 10_000
+RUNS_PER_TABLE = 500_000
+RUNS_PER_SORT = 5_000
 RUNS_PER_PART = 50_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 LAST_ID = (1 << 63) - 1
