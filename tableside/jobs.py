@@ -7,10 +7,11 @@ the result DataFrame without running it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableside.operators.relational import broadcast_if_small
 from tableside.plans import (
     approx, cleaning, delivery, ingredients, itemsets, kpis, loyalty, models, orders, pricing,
     profiles, segments, upserts, validation)
@@ -18,7 +19,7 @@ from tableside.sources import ingest
 from tableside.sources.store import TableStore
 from tableside.plans.cleaning import Cleaned
 from tableside.session import work_dir
-from tableside.sources.tables import Tables
+from tableside.sources.tables import Tables, read_table, table_path, typed
 
 
 def _loyalty_inputs(spark: SparkSession, data_dir: str):
@@ -119,7 +120,10 @@ def clean_extras(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir).runs
+    """Typed dispatch rows; rows with unreadable values also go to the stored ``quarantine_runs``."""
+    t = Tables(spark, data_dir)
+    _store(spark, "delivery").write("quarantine_runs", cleaning.delivery_value_problems(t.runner_orders))
+    return t.cleaned.runs
 
 
 def clean_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +299,7 @@ def ingredients_order_label_fixed(spark: SparkSession, data_dir: str) -> DataFra
 
 def ingredients_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
-    return ingredients.order_detail_as_written(c.mods, broadcast_if_small(c.recipes), names, toppings)
+    return ingredients.order_detail_as_written(c.mods, c.recipes, names, toppings)
 
 
 def ingredients_order_detail_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +309,7 @@ def ingredients_order_detail_fixed(spark: SparkSession, data_dir: str) -> DataFr
 
 def ingredients_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
-    return ingredients.usage_as_written(c.mod_rows, broadcast_if_small(c.recipes), names, toppings)
+    return ingredients.usage_as_written(c.mod_rows, c.recipes, names, toppings)
 
 
 def ingredients_usage_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,21 +457,41 @@ def delivery_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _store(spark, "delivery_clean"), buckets)
 
 
+def _merge_new_files(spark: SparkSession, data_dir: str, table: str, targets: dict) -> DataFrame:
+    """Bring stored tables up to date with a raw table's files; return the last one.
+
+    The state belongs to the data folder. ``targets`` maps each stored table
+    to the functions that reduce new rows and combine them with stored ones.
+    """
+    folder = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    store = _store(spark, f"upserts_{folder}")
+    files = upserts.file_ids(spark.read.parquet(table_path(data_dir, table)))
+    if not files:  # a table without rows has no state to bring up to date
+        reduce_batch, combine = list(targets.values())[-1]
+        return combine(reduce_batch(read_table(spark, data_dir, table)))
+
+    def read(paths: list[str]) -> DataFrame:
+        return typed(spark.read.parquet(*paths), table)
+
+    for name, (reduce_batch, combine) in targets.items():
+        merged = upserts.merge_files(store, name, files, read, reduce_batch, combine)
+    return merged
+
+
 def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserts.upsert_members(_store(spark, "loyalty"), Tables(spark, data_dir).members,
-                                  batch_id=f"members:{data_dir}")
+    return _merge_new_files(spark, data_dir, "members", {
+        "members_dim": (upserts.member_batch, upserts.combine_members)})
 
 
 def runner_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserts.upsert_dispatches(_store(spark, "delivery"),
-                                     Tables(spark, data_dir).runner_orders,
-                                     batch_id=f"runner_orders:{data_dir}")
+    return upserts.current_dispatches(_merge_new_files(spark, data_dir, "runner_orders", {
+        "dispatch_quarantine": (cleaning.delivery_value_problems, lambda rows: rows),
+        "dispatch_state": (upserts.dispatch_batch, upserts.combine_dispatches)}))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserts.upsert_ratings(_store(spark, "delivery"),
-                                  Tables(spark, data_dir).customer_ratings,
-                                  batch_id=f"customer_ratings:{data_dir}")
+    return _merge_new_files(spark, data_dir, "customer_ratings", {
+        "ratings_current": (upserts.rating_batch, upserts.combine_ratings)})
 
 
 def delivery_validate(spark: SparkSession, data_dir: str) -> DataFrame:

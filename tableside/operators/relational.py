@@ -14,21 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-# Largest row count of a dimension that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
-
-    The check is a bounded action (it stops after ``max_rows + 1`` rows).
-    Beyond the bound the frame is returned unmarked, and the planner falls
-    back to a shuffle join, with adaptive execution splitting skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def pick_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    values: Sequence[str], largest: bool = True) -> DataFrame:

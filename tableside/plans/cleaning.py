@@ -74,6 +74,13 @@ def parsed_order_lines(customer_orders: DataFrame) -> DataFrame:
         F.col("extras").alias("_extras_text"))
 
 
+def number_lines(parsed: DataFrame) -> DataFrame:
+    """Add ``line_no``, the place of a parsed line within its order."""
+    order = Window.partitionBy("order_id").orderBy(*(F.col(c).asc_nulls_first() for c in (
+        "pizza_id", "_exclusions_text", "_extras_text", "customer_id", "order_time")))
+    return parsed.withColumn("line_no", F.row_number().over(order))
+
+
 def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
     """Valid order lines, numbered 1.. within their order.
 
@@ -83,13 +90,7 @@ def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
     ``order_id`` only; an order has at most a handful of lines.
     """
     parsed = parsed_order_lines(customer_orders)
-    order = Window.partitionBy("order_id").orderBy(
-        F.col("pizza_id").asc_nulls_first(),
-        F.col("_exclusions_text").asc_nulls_first(),
-        F.col("_extras_text").asc_nulls_first(),
-        F.col("customer_id").asc_nulls_first(),
-        F.col("order_time").asc_nulls_first())
-    return parsed.withColumn("line_no", F.row_number().over(order)).select(LINE_COLUMNS)
+    return number_lines(parsed).select(LINE_COLUMNS)
 
 
 def modifier_rows(order_lines: DataFrame) -> DataFrame:

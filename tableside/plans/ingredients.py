@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableside.operators.relational import broadcast_if_small, top_k
+from tableside.operators.relational import top_k
 from tableside.plans.cleaning import CLEANED_SQL
 
 # Fixed labels of the classic order-label report: (pizza_id, exclusion,
@@ -124,7 +124,7 @@ def line_portions(lines: DataFrame, recipes: DataFrame, keep_empty: bool = False
     number of times it is listed as an extra. With ``keep_empty`` a line
     without any topping keeps one row with a NULL topping and 0 portions.
     """
-    with_recipe = lines.join(broadcast_if_small(recipe_arrays(recipes)), "pizza_id", "left")
+    with_recipe = lines.join(recipe_arrays(recipes), "pizza_id", "left")
     kept = F.array_except(F.coalesce(F.col("recipe"), F.array().cast("array<bigint>")),
                           F.col("exclusions"))
     explode = F.explode_outer if keep_empty else F.explode

@@ -12,7 +12,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableside.operators.relational import broadcast_if_small
 from tableside.plans.ingredients import recipe_arrays
 
 MIN_SUPPORT = 0.01
@@ -25,7 +24,7 @@ def line_topping_sets(delivered_lines: DataFrame, recipes: DataFrame) -> DataFra
     listed as an extra. Lines with no topping keep an empty set, so they
     count in the support denominator.
     """
-    with_recipe = delivered_lines.join(broadcast_if_small(recipe_arrays(recipes)),
+    with_recipe = delivered_lines.join(recipe_arrays(recipes),
                                        "pizza_id", "left")
     kept = F.array_except(F.coalesce(F.col("recipe"), F.array().cast("array<bigint>")),
                           F.col("exclusions"))

@@ -20,7 +20,7 @@ from tableside.functions.parsing import (
     customer_key, null_sentinels, parse_distance, parse_duration, parse_pickup)
 from tableside.plans.cleaning import RUN_COLUMNS, delivery_value_problems
 from tableside.plans.profiles import latest_ratings
-from tableside.sources.store import TableStore
+from tableside.sources.store import REBUILT, TableStore
 
 
 def merge(store: TableStore, name: str, batch: DataFrame,
@@ -37,6 +37,38 @@ def merge(store: TableStore, name: str, batch: DataFrame,
     return store.write(name, combine(rows), batches=[batch_id])
 
 
+def file_ids(rows: DataFrame) -> dict[str, str]:
+    """Path and id of every file behind freshly read ``rows``; a rewritten file gets a new id.
+
+    The driver lists a table's files to read it, so their number is no burden.
+    """
+    found = rows.select("_metadata.file_path", "_metadata.file_size",
+                        F.col("_metadata.file_modification_time").cast("double").alias("time")).distinct()
+    return {r.file_path: f"{r.file_path}|{r.file_size}|{r.time}" for r in found.collect()}
+
+
+def merge_files(store: TableStore, name: str, files: dict[str, str],
+                read: Callable[[list[str]], DataFrame],
+                reduce_batch: Callable[[DataFrame], DataFrame],
+                combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the files that stored table ``name`` doesn't hold yet.
+
+    If a file was rewritten since it was merged, its old rows can't be taken
+    out again, and the table is built anew from all files.
+    """
+    merged = store.merged_batches(name)
+    outdated = {batch.rsplit("|", 2)[0] for batch in merged - set(files.values())}
+    rewritten = not outdated.isdisjoint(files)
+    fresh = [path for path, batch in files.items() if rewritten or batch not in merged]
+    current = None if rewritten else store.read(name)
+    if not fresh and current is not None:
+        return current
+    rows = reduce_batch(read(fresh or list(files)))
+    rows = rows if current is None else current.unionByName(rows)
+    batches = [files[path] for path in fresh]
+    return store.write(name, combine(rows), batches=[*batches, *([REBUILT] if rewritten else [])] or None)
+
+
 # --- members -------------------------------------------------------------
 
 def member_batch(members: DataFrame) -> DataFrame:
@@ -90,9 +122,7 @@ def current_dispatches(state: DataFrame) -> DataFrame:
 
 def upsert_dispatches(store: TableStore, runner_orders: DataFrame, batch_id: str) -> DataFrame:
     """Merge raw dispatch rows; unparsable values of the batch are quarantined."""
-    if not store.has_batch("dispatch_quarantine", batch_id):
-        store.write("dispatch_quarantine", delivery_value_problems(runner_orders),
-                    batches=[batch_id])
+    merge(store, "dispatch_quarantine", delivery_value_problems(runner_orders), lambda rows: rows, batch_id)
     state = merge(store, "dispatch_state", dispatch_batch(runner_orders), combine_dispatches,
                   batch_id)
     return current_dispatches(state).select(RUN_COLUMNS)

@@ -66,6 +66,5 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="tableside-")
-    sc.setCheckpointDir(path)
-    return f"{path}/tableside"
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tableside-"))
+    return f"{sc.getCheckpointDir().rstrip('/')}/tableside"

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tableside.session import work_dir
 
 LOG = "_commits"
+REBUILT = "_rebuilt"
 LOG_SCHEMA = "table_name string, path string, stamp string, batch string"
 
 
@@ -68,6 +69,16 @@ class TableStore:
         hits = log.filter((F.col("table_name") == name) & (F.col("batch") == batch))
         return hits.limit(1).count() > 0
 
+    def merged_batches(self, name: str) -> set[str]:
+        """Ids of the batches in ``name`` since it was last built from nothing."""
+        log = self._log()
+        if log is None:
+            return set()
+        own = log.filter(F.col("table_name") == name)
+        start = own.filter(F.col("batch") == REBUILT).agg(F.max("stamp")).first()[0]
+        return {row.batch for row in own.filter(F.col("stamp") >= (start or "")).select("batch").collect()
+                if row.batch and row.batch != REBUILT}
+
     def read(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
@@ -89,6 +100,13 @@ class TableStore:
     def _register(self, name: str, path: str) -> None:
         ns = self.namespace
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-        # Dropping an external table leaves its files in place.
-        self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{name}")
-        self.spark.sql(f"CREATE TABLE {ns}.{name} USING parquet LOCATION '{path}'")
+        table = f"{ns}.{name}"
+        if self.spark.catalog.tableExists(table):
+            if self.spark.table(table).schema == self.spark.read.parquet(path).schema:
+                # Readers see the earlier version until this single change.
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            # Dropping an external table leaves its files in place.
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")

@@ -72,7 +72,6 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._dims: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -83,11 +82,8 @@ class Tables:
         raise AttributeError(name)
 
     def dim(self, name: str) -> DataFrame:
-        """A dimension table, marked for broadcast once its size is checked."""
-        if name not in self._dims:
-            from tableside.operators.relational import broadcast_if_small
-            self._dims[name] = broadcast_if_small(self.read(name))
-        return self._dims[name]
+        """A dimension table; the planner broadcasts it if its bytes allow."""
+        return self.read(name)
 
     @cached_property
     def cleaned(self):

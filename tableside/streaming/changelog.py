@@ -18,22 +18,25 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableside.session import work_dir
 from tableside.sources.tables import ddl
 
 COMMITS = "_commits"
+FILES_PER_TRIGGER = 500
 # Layout version of stream folders; a changed query gets fresh checkpoints
 # instead of resuming from state it cannot read.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 COMMIT_SCHEMA = "epoch bigint, path string"
 
 
 class Changelog:
     """Epoch-keyed output folders of one streaming job under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
@@ -52,15 +55,13 @@ class Changelog:
         """``foreachBatch`` handler: store one micro-batch unless already committed."""
         if self.committed(epoch):
             return
-        path = None
-        if not df.isEmpty():
-            path = f"{self.root}/epoch={epoch}-{uuid.uuid4().hex[:8]}"
-            df.withColumn("_epoch", F.lit(epoch).cast("bigint")).write.parquet(path)
+        path = f"{self.root}/epoch={epoch}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("_epoch", F.lit(epoch).cast("bigint")).write.parquet(path)
         (self.spark.createDataFrame([(epoch, path)], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/{COMMITS}"))
 
-    def read_all(self) -> DataFrame | None:
-        """Every row of every committed epoch.
+    def read_all(self) -> DataFrame:
+        """Every row of every committed epoch; none before the first one.
 
         All epoch folders are read with one glob; rows are kept when their
         folder is a committed one (a semi-join against the commit log), so
@@ -69,7 +70,7 @@ class Changelog:
         """
         commits = self._commits()
         if commits is None or commits.filter(F.col("path").isNotNull()).limit(1).count() == 0:
-            return None
+            return self.spark.createDataFrame([], self.schema).withColumn("_epoch", F.lit(0).cast("bigint"))
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
         # One folder per epoch, should an epoch ever be committed twice.
         committed = (commits.filter(F.col("path").isNotNull())
@@ -79,11 +80,9 @@ class Changelog:
         return (rows.withColumn("_folder", folder)
                 .join(committed, "_folder", "left_semi").drop("_folder"))
 
-    def read_latest(self, keys: list[str]) -> DataFrame | None:
+    def read_latest(self, keys: list[str]) -> DataFrame:
         """Per key, the row written by the latest epoch (for update-mode outputs)."""
         rows = self.read_all()
-        if rows is None:
-            return None
         latest = F.max("_epoch").over(Window.partitionBy(*keys))
         return rows.withColumn("_last", latest).filter(F.col("_epoch") == F.col("_last")).drop(
             "_last")
@@ -100,25 +99,25 @@ def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
-                files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the raw table ``name`` from ``data_dir`` in file arrival order."""
-    reader = (spark.readStream.schema(ddl(name))
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Stream the raw table ``name`` from ``data_dir`` in file arrival order.
+
+    The table may be one file, several, or a folder of part files. A backlog
+    is taken in micro-batches of at most ``files_per_trigger`` files.
+    """
+    return (spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{data_dir}/{name}*.parquet"))
 
 
 def read_arrived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of every file of ``name`` that the stream reads."""
-    return (spark.read.schema(ddl(name)).option("pathGlobFilter", f"{name}*.parquet")
-            .parquet(data_dir))
+    return spark.read.schema(ddl(name)).parquet(f"{data_dir}/{name}*.parquet")
 
 
 def run_to_changelog(stream: DataFrame, folder: str, output_mode: str) -> Changelog:
     """Run ``stream`` over all available input and store its micro-batches."""
     spark = stream.sparkSession
-    log = Changelog(spark, f"{folder}/out")
+    log = Changelog(spark, f"{folder}/out", stream.schema)
     query = (stream.writeStream.outputMode(output_mode)
              .foreachBatch(log.write_epoch)
              .option("checkpointLocation", f"{folder}/checkpoint")

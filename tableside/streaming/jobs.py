@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tableside.functions.parsing import (
     customer_key, null_sentinels, parse_distance, parse_duration, parse_pickup,
     seconds_between)
-from tableside.plans.cleaning import RUN_COLUMNS, order_line_problems, parsed_order_lines
+from tableside.plans.cleaning import (
+    RUN_COLUMNS, number_lines, order_line_problems, parsed_order_lines)
 from tableside.plans.loyalty import points_expr
 from tableside.sources.tables import read_table
 from tableside.streaming.changelog import (
@@ -85,7 +86,9 @@ def stream_courier_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ratings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rating counts and mean valid rating, exact resends ignored."""
     folder = stream_dir(spark, "ratings_daily", data_dir)
-    ratings = read_stream(spark, data_dir, "customer_ratings").dropDuplicates()
+    # The state keeps a digest of each comment, not the comment.
+    ratings = read_stream(spark, data_dir, "customer_ratings").select(
+        "order_id", "rating", "rating_time", F.md5("comments").alias("comments")).dropDuplicates()
     valid = F.col("rating").between(1, 5)
     daily = ratings.groupBy(F.to_date("rating_time").alias("rating_date")).agg(
         F.count(F.lit(1)).alias("ratings"),
@@ -107,7 +110,7 @@ def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_dir(spark, "loyalty_points", data_dir)
     menu = read_table(spark, data_dir, "menu").select("product_id", "price")
     purchases = read_stream(spark, data_dir, "purchases")
-    earned = (purchases.join(F.broadcast(menu), "product_id")
+    earned = (purchases.join(menu, "product_id")
               .groupBy(customer_key(F.col("customer_id")).alias("customers"))
               .agg(F.sum(points_expr()).alias("total_points")))
     log = run_to_changelog(earned, folder, "update")
@@ -119,11 +122,14 @@ def _line_key() -> list[str]:
             "order_time"]
 
 
-def stream_dispatch_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dispatch_join(spark: SparkSession, data_dir: str, line_lateness: str = LINE_LATENESS,
+                         dispatch_lateness: str = DISPATCH_LATENESS) -> DataFrame:
     """Order lines joined to dispatch rows picked up within six hours of ordering.
 
     A stream-stream join: watermarks on order and pickup time let Spark drop
-    join state once no later row can match. Line numbers are attached when
+    join state once no later row can match. Rows that arrive later than
+    ``line_lateness`` or ``dispatch_lateness`` behind their stream find no
+    match; a larger value keeps more state. Line numbers are attached when
     the result is read: identical lines take consecutive numbers, so each
     distinct (line text, dispatch row) pair fans out to the numbers of its
     identical lines.
@@ -131,8 +137,8 @@ def stream_dispatch_join(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_dir(spark, "dispatch_join", data_dir)
     lines = (parsed_order_lines(read_stream(spark, data_dir, "customer_orders"))
              .withColumn("_ordered", event_time("order_time"))
-             .withWatermark("_ordered", LINE_LATENESS))
-    raw_runs = read_stream(spark, data_dir, "runner_orders").dropDuplicates(RUN_COLUMNS)
+             .withWatermark("_ordered", line_lateness))
+    raw_runs = read_stream(spark, data_dir, "runner_orders")
     runs = (raw_runs.select(F.col("order_id").alias("r_order_id"), "runner_id",
                             parse_pickup(null_sentinels(F.col("pickup_time"))).alias("pickup"),
                             F.col("distance").alias("r_distance"),
@@ -140,7 +146,7 @@ def stream_dispatch_join(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.col("cancellation").alias("r_cancellation"))
             .filter(F.col("pickup").isNotNull())
             .withColumn("_picked", event_time("pickup"))
-            .withWatermark("_picked", DISPATCH_LATENESS))
+            .withWatermark("_picked", dispatch_lateness))
     joined = lines.join(
         runs,
         (F.col("order_id") == F.col("r_order_id"))
@@ -149,11 +155,10 @@ def stream_dispatch_join(spark: SparkSession, data_dir: str) -> DataFrame:
     out = joined.select(*_line_key(), "runner_id", "pickup", "r_distance", "r_duration",
                         "r_cancellation")
     log = run_to_changelog(out, folder, "append")
-    pairs = log.read_all()
-    numbered = clean_order_lines_with_text(read_arrived(spark, data_dir, "customer_orders"))
-    if pairs is None:
-        pairs = spark.createDataFrame([], out.schema)
-    pairs = pairs.drop("_epoch").distinct()
+    pairs = log.read_all().drop("_epoch").distinct()
+    arrived = read_arrived(spark, data_dir, "customer_orders").join(
+        pairs.select("order_id").distinct(), "order_id", "left_semi")
+    numbered = number_lines(parsed_order_lines(arrived))
     cond = None
     for c in _line_key():
         same = pairs[c].eqNullSafe(numbered[c])
@@ -166,17 +171,6 @@ def stream_dispatch_join(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds_between(F.col("order_time"), F.col("pickup_time")).cast("double") / 60)
 
 
-def clean_order_lines_with_text(customer_orders: DataFrame) -> DataFrame:
-    """Order lines with their line numbers and the cleaned modifier texts."""
-    from pyspark.sql import Window
-    parsed = parsed_order_lines(customer_orders)
-    order = Window.partitionBy("order_id").orderBy(
-        F.col("pizza_id").asc_nulls_first(), F.col("_exclusions_text").asc_nulls_first(),
-        F.col("_extras_text").asc_nulls_first(), F.col("customer_id").asc_nulls_first(),
-        F.col("order_time").asc_nulls_first())
-    return parsed.withColumn("line_no", F.row_number().over(order))
-
-
 def delivery_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order lines and dispatch rows as they arrive; return the order lines.
 
@@ -190,16 +184,9 @@ def delivery_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     lines_log = run_to_changelog(parsed_order_lines(raw_lines), f"{folder}/lines", "append")
     run_to_changelog(order_line_problems(raw_lines), f"{folder}/quarantine", "append")
     raw_runs = read_stream(spark, data_dir, "runner_orders")
-    run_to_changelog(raw_runs.dropDuplicates(RUN_COLUMNS), f"{folder}/runs", "append")
+    run_to_changelog(_typed_runs(raw_runs.dropDuplicates(RUN_COLUMNS)), f"{folder}/runs", "append")
     stored = lines_log.read_all()
-    if stored is None:
-        stored = parsed_order_lines(read_arrived(spark, data_dir, "customer_orders")).limit(0)
-    from pyspark.sql import Window
-    order = Window.partitionBy("order_id").orderBy(
-        F.col("pizza_id").asc_nulls_first(), F.col("_exclusions_text").asc_nulls_first(),
-        F.col("_extras_text").asc_nulls_first(), F.col("customer_id").asc_nulls_first(),
-        F.col("order_time").asc_nulls_first())
-    return stored.withColumn("line_no", F.row_number().over(order)).select(
+    return number_lines(stored).select(
         "order_id", "line_no", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
 
 
@@ -225,8 +212,4 @@ def stream_orders_watermarked(spark: SparkSession, data_dir: str,
                         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                         "orders", F.col("items").cast("bigint").alias("items"))
     log = run_to_changelog(out, folder, "append")
-    rows = log.read_all()
-    if rows is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
-                                     "orders bigint, items bigint")
-    return rows.drop("_epoch")
+    return log.read_all().drop("_epoch")
