@@ -47,9 +47,18 @@ def matched(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         menu.select("product_id", "product_name", "price"), "product_id")
 
 
+def counted_purchases(purchases: DataFrame) -> DataFrame:
+    """Number of purchases ``n`` per customer key, date and product.
+
+    Counting before any join on the customer bounds a regular's rows by dates
+    and products, however much they buy.
+    """
+    return keyed_purchases(purchases).groupBy(K, "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def member_purchases(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """Keyed purchases of members, each with the member's ``join_date``."""
-    return keyed_purchases(purchases).join(member_dates(members), K)
+    """Counted purchases of members, each with the member's ``join_date``."""
+    return counted_purchases(purchases).join(member_dates(members), K)
 
 
 def total_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -123,12 +132,11 @@ def nth_purchase_by_join(purchases: DataFrame, menu: DataFrame, members: DataFra
     """
     rows = member_purchases(purchases, members).filter(
         F.col("order_date") <= F.col("join_date"))
-    grouped = rows.groupBy(K, "order_date", "product_id").agg(F.count(F.lit(1)).alias("c"))
     order = Window.partitionBy(K).orderBy(
         F.col("order_date"), F.col("product_id").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cum = grouped.withColumn("upto", F.sum("c").over(order))
-    nth = cum.filter((F.col("upto") >= n) & (F.col("upto") - F.col("c") < n))
+    cum = rows.withColumn("upto", F.sum("n").over(order))
+    nth = cum.filter((F.col("upto") >= n) & (F.col("upto") - F.col("n") < n))
     return (nth.join(menu.select("product_id", "product_name"), "product_id")
             .select(F.col(K).alias("customer"), F.col("product_name").alias("product")))
 
@@ -147,8 +155,8 @@ def pre_member_spend(purchases: DataFrame, menu: DataFrame, members: DataFrame)
     rows = (member_purchases(purchases, members)
             .filter(F.col("order_date") < F.col("join_date"))
             .join(menu.select("product_id", "price"), "product_id"))
-    return (rows.groupBy(K).agg(F.count(F.lit(1)).alias("total_prod"),
-                                F.sum("price").cast("bigint").alias("amt_spent"))
+    return (rows.groupBy(K).agg(F.sum("n").alias("total_prod"),
+                                F.sum(F.col("price") * F.col("n")).cast("bigint").alias("amt_spent"))
             .withColumnRenamed(K, "customers"))
 
 
@@ -188,7 +196,7 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                                     F.date_add(F.col("join_date"), days - 1))
     earned = F.col("price").cast("bigint") * F.when(promo, F.lit(rate * multiplier)).otherwise(
         F.lit(rate))
-    return (rows.groupBy(K).agg(F.sum(earned).alias("points"))
+    return (rows.groupBy(K).agg(F.sum(earned * F.col("n")).alias("points"))
             .withColumnRenamed(K, "customers"))
 
 
@@ -203,19 +211,17 @@ def member_flag(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> Da
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """:func:`member_flag` plus the dense rank of each member-time visit date.
 
-    The rank is computed over the distinct (customer, date) pairs of 'Y'
-    rows and joined back on both columns, so a customer with many purchases
-    is spread over the join's partitions instead of one window task.
+    Only the distinct dates of each customer are joined to the members and
+    ranked. Purchases then join them on customer and date, and have the flag
+    'Y' where they find a rank, so a customer's purchases spread over their dates.
     """
-    flagged = member_flag(purchases, menu, members)
-    dates = (flagged.filter(F.col("member") == "Y")
-             .select("customer_id", "order_date").distinct())
-    ranks = dates.withColumn("ranking", F.dense_rank().over(
-        Window.partitionBy("customer_id").orderBy("order_date")).cast("int"))
-    return (flagged.join(ranks.withColumn("member", F.lit("Y")),
-                         ["customer_id", "order_date", "member"], "left")
-            .select("customer_id", "order_date", "product_name", "price", "member",
-                    "ranking"))
+    rows = matched(purchases, menu)
+    visits = rows.select(K, "order_date").distinct().join(member_dates(members), K)
+    ranks = visits.filter(F.col("order_date") >= F.col("join_date")).select(
+        K, "order_date", F.dense_rank().over(Window.partitionBy(K).orderBy("order_date")).cast("int").alias("ranking"))
+    return rows.join(ranks, [K, "order_date"], "left").select(
+        F.col(K).alias("customer_id"), "order_date", "product_name", "price",
+        F.when(F.col("ranking").isNotNull(), F.lit("Y")).otherwise(F.lit("N")).alias("member"), "ranking")
 
 
 def top_customers(purchases: DataFrame, menu: DataFrame, k: int = 10) -> DataFrame:
@@ -239,23 +245,26 @@ def customer_360(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> D
     """One profile row per customer key found in purchases or members."""
     joins = (members.groupBy(customer_key(F.col("customer_id")).alias(K))
              .agg(F.min("join_date").alias("join_date")))
-    rows = (keyed_purchases(purchases)
+    rows = (counted_purchases(purchases)
             .join(menu.select("product_id", "product_name", "price",
                               F.lit(True).alias("_on_menu")), "product_id", "left")
             .join(joins, K, "left"))
     on_menu = F.col("_on_menu").isNotNull()
+
+    def total(amount):
+        return F.coalesce(F.sum(amount).cast("bigint"), F.lit(0).cast("bigint"))
+
     per = rows.groupBy(K).agg(
         F.count_distinct("order_date").alias("visit_days"),
         F.min("order_date").alias("first_visit"),
         F.max("order_date").alias("last_visit"),
-        F.count_if(on_menu).alias("items"),
-        F.coalesce(F.sum("price").cast("bigint"), F.lit(0).cast("bigint")).alias("spend"),
-        F.coalesce(F.sum(F.when(on_menu, points_expr())), F.lit(0).cast("bigint"))
-        .alias("points"),
-        F.count_if(on_menu & (F.col("order_date") >= F.col("join_date")))
+        total(F.when(on_menu, F.col("n"))).alias("items"),
+        total(F.col("price") * F.col("n")).alias("spend"),
+        total(F.when(on_menu, points_expr() * F.col("n"))).alias("points"),
+        total(F.when(on_menu & (F.col("order_date") >= F.col("join_date")), F.col("n")))
         .alias("member_items"))
     counts = (rows.filter(on_menu).groupBy(K, "product_name")
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.sum("n").alias("n")))
     favourite = pick_per_group(counts, [K], [-F.col("n"), F.col("product_name")],
                                ["product_name"], largest=False)
     zero = F.lit(0).cast("bigint")
