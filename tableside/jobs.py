@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableside.plans import (
-    approx, cleaning, delivery, ingredients, itemsets, kpis, loyalty, models, orders, pricing,
+    approx, cleaning, delivery, forecast, ingredients, itemsets, kpis, loyalty, models, orders, pricing,
     profiles, segments, upserts, validation)
 from tableside.sources import ingest
 from tableside.sources.store import TableStore
@@ -41,6 +41,13 @@ def loyalty_first_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.first_items(p, m)
 
 
+def menu_sales_by_period(spark: SparkSession, data_dir: str,
+                         dims: tuple[str, ...] = ("period", "product_name"),
+                         grain: str = "month") -> DataFrame:
+    p, m, _ = _loyalty_inputs(spark, data_dir)
+    return profiles.menu_sales(p, m, dims, grain)
+
+
 def loyalty_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     p, m, _ = _loyalty_inputs(spark, data_dir)
     return loyalty.best_seller(p, m)
@@ -313,8 +320,22 @@ def ingredients_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingredients_usage_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    c, _, toppings = _ingredient_inputs(spark, data_dir)
-    return ingredients.usage(c.delivered_lines, c.recipes, toppings)
+    c, names, toppings = _ingredient_inputs(spark, data_dir)
+    return ingredients.usage(c.delivered_lines, c.recipes, names, toppings)
+
+
+def topping_stock_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Daily portions per topping, and a forecast of the next ``days``.
+
+    The errors of a forecast of the latest ``days`` from the earlier ones are
+    stored as ``topping_forecast_errors``.
+    """
+    c, names, toppings = _ingredient_inputs(spark, data_dir)
+    store = _store(spark, "delivery")
+    history = store.write("topping_portions", forecast.daily_portions(
+        ingredients.named_portions(c.delivered_lines, c.recipes, names, toppings)))
+    store.write("topping_forecast_errors", forecast.forecast_errors(history, days))
+    return forecast.stock_forecast(history, days)
 
 
 # --- pricing -----------------------------------------------------------------

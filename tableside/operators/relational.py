@@ -68,25 +68,37 @@ def not_in_join(left: DataFrame, right: DataFrame, key: str,
     return left.join(right, cond, "left_anti")
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """Array literal of 64-bit integers."""
+    return F.array(*map(F.lit, values)).cast("array<bigint>")
+
+
+def rank_among(value: Column, cuts: Sequence[int]) -> Column:
+    """Number of sorted ``cuts`` below ``value``, found in two short scans."""
+    size = max(1, round(len(cuts) ** 0.5))
+
+    def below(values: Column) -> Column:
+        return F.size(F.filter(values, lambda cut: cut < value))
+
+    block = below(long_array(cuts[size - 1::size])) * size
+    return block + below(F.slice(long_array(cuts), block + 1, size))
+
+
 def dense_serial_id(df: DataFrame, order: Sequence[str], cluster: str,
                     num_buckets: int, name: str = "id") -> DataFrame:
     """Add ``name`` numbering all rows 1 to N without gaps in ``order``.
 
     ``order`` must be a total order whose first column is the integer
-    ``cluster``. Rows fall into ``num_buckets`` contiguous ranges of
-    ``cluster`` (bucket = (cluster - min) div width, a pure function of the
-    value, so a recomputed task assigns the same bucket). Inside a bucket
-    rows are numbered by a window ordered on ``order``; each bucket's offset
-    is the running total of the bucket sizes, a table with at most
-    ``num_buckets`` rows that is broadcast back. The only driver work is
-    one bounded min/max aggregate.
+    ``cluster``. Rows fall into up to ``num_buckets`` contiguous ranges of
+    ``cluster``, cut at its quantiles so that outlying values don't fill one
+    range. The range is a function of the value, so a recomputed task assigns
+    the same one. Inside a range rows are numbered by a window ordered on
+    ``order``; each range's offset is the running total of the range sizes, a
+    table with at most ``num_buckets`` rows that is broadcast back.
     """
-    low, high = df.agg(F.min(cluster), F.max(cluster)).first()
-    if low is None:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    width = max(1, -(-(high - low + 1) // max(1, num_buckets)))
-    bucket = F.expr(f"({cluster} - {int(low)}) div {int(width)}")
-    keyed = df.withColumn("_bucket", bucket)
+    steps = [i / num_buckets for i in range(1, num_buckets)] or [0.5]
+    cuts = df.agg(F.percentile_approx(cluster, steps, 20 * num_buckets)).first()[0]
+    keyed = df.withColumn("_bucket", rank_among(F.col(cluster), sorted(set(cuts or []))))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most num_buckets rows: the running total runs in one small task.
     offsets = sizes.select(

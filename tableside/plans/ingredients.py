@@ -163,11 +163,20 @@ def order_detail(lines: DataFrame, recipes: DataFrame, names: DataFrame,
                          .alias("order_detail"))
 
 
-def usage(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Portions per topping name over ``lines``, most used first."""
-    return (line_portions(lines, recipes)
-            .join(toppings, F.col("topping") == F.col("topping_id"))
-            .groupBy("topping_name").agg(F.sum("portions").cast("bigint").alias("total_quantity"))
+def named_portions(lines: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """One row per portion used on lines of named pizzas, with ``topping_name`` and ``order_date``."""
+    with_recipe = (lines.join(names.select("pizza_id"), "pizza_id", "left_semi")
+                   .join(recipe_arrays(recipes), "pizza_id", "left"))
+    kept = F.array_except(F.coalesce(F.col("recipe"), F.array().cast("array<bigint>")), F.col("exclusions"))
+    used = with_recipe.select(F.to_date("order_time").alias("order_date"),
+                              F.explode(F.concat(kept, F.col("extras"))).alias("topping_id"))
+    return used.join(toppings, "topping_id").select("order_date", "topping_name")
+
+
+def usage(lines: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Portions per topping name over ``lines`` of named pizzas, most used first."""
+    return (named_portions(lines, recipes, names, toppings)
+            .groupBy("topping_name").agg(F.count(F.lit(1)).alias("total_quantity"))
             .orderBy(F.desc("total_quantity"), F.asc("topping_name")))
 
 
@@ -258,7 +267,8 @@ SELECT lp.order_id, lp.line_no, n.pizza_name || ': ' || coalesce(f.s, '') AS ord
 FROM lp JOIN pizza_names n USING (pizza_id)
 LEFT JOIN (SELECT order_id, line_no, string_agg(shown, ', ' ORDER BY topping_name) s
            FROM named GROUP BY 1, 2) f USING (order_id, line_no)""")
-USAGE_FIXED_SQL = _sql(_PORTIONS.format(lines="dlines") + """
+USAGE_FIXED_SQL = _sql(_PORTIONS.format(
+    lines="(SELECT * FROM dlines WHERE pizza_id IN (SELECT pizza_id FROM pizza_names))") + """
 SELECT topping_name, CAST(sum(p) AS BIGINT) AS total_quantity FROM named
 GROUP BY 1 ORDER BY 2 DESC, 1""")
 _FIRST_NAMES = """(SELECT order_id, line_no, string_agg(topping_name, ', ' ORDER BY pos) s

@@ -34,6 +34,12 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
                     F.col("_p.t").alias("rating_time"), "ratings"))
 
 
+def current_rating(ratings: DataFrame) -> DataFrame:
+    """``rating`` of each order as in :func:`latest_ratings`, which comments never decide."""
+    pick = F.max(F.struct("rating_time", "rating"))
+    return ratings.groupBy("order_id").agg(pick.alias("_p")).select("order_id", "_p.rating")
+
+
 def order_status(runs: DataFrame) -> DataFrame:
     """Per dispatched order: delivery status and its latest-pickup dispatch row.
 
@@ -63,7 +69,7 @@ def order_receipts(order_lines: DataFrame, runs: DataFrame, ratings: DataFrame)
         F.count(F.lit(1)).alias("pizzas"),
         F.sum(F.size("extras")).cast("bigint").alias("extras"),
         F.sum(line_price()).cast("bigint").alias("price"))
-    current = latest_ratings(ratings).select("order_id", "rating")
+    current = current_rating(ratings)
     joined = (per_order.join(order_status(runs), "order_id", "left")
               .join(current, "order_id", "left"))
     return joined.select(
@@ -107,7 +113,7 @@ def courier_scorecard(runners: DataFrame, runs: DataFrame, order_lines: DataFram
         .alias("delivered"))
     per_order = delivered_rows.groupBy("runner_id", "order_id").agg(
         F.max("distance").alias("km"))
-    current = latest_ratings(ratings).select("order_id", "rating")
+    current = current_rating(ratings)
     rated = per_order.join(current, "order_id", "left")
     rating = F.when(_valid_rating(), F.col("rating"))
     order_side = rated.groupBy("runner_id").agg(
@@ -190,6 +196,25 @@ def sales_by_period(delivered_lines: DataFrame, grain: str = "day") -> DataFrame
 
 
 
+
+def menu_sales(purchases: DataFrame, menu: DataFrame, dims: tuple[str, ...] = ("period", "product_name"),
+               grain: str = "month") -> DataFrame:
+    """Items, revenue and share of the period's revenue per ``dims``.
+
+    ``dims`` holds ``period``, ``product_name`` or both; ``grain`` is day,
+    month or year. Purchases without a date form a period of their own.
+    """
+    counted = purchases.groupBy("product_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    rows = counted.join(menu, "product_id").withColumn(
+        "period", F.to_date(F.date_trunc(grain, "order_date")))
+    sales = rows.groupBy(*dims).agg(
+        F.sum("n").alias("items"),
+        F.coalesce(F.sum(F.col("price") * F.col("n")), F.lit(0)).cast("bigint").alias("revenue"))
+    # The window runs over report rows: one per period and menu item.
+    whole = F.sum("revenue").over(Window.partitionBy(*(d for d in dims if d == "period")))
+    return sales.withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), whole.cast("double")))
+
+
 # Reference SQL (DuckDB dialect) of each summary, built on the cleaned frames.
 _sql = CLEANED_SQL.__add__
 _LATEST = """, latest AS (
@@ -282,3 +307,9 @@ FROM (SELECT runner_id, order_id, bool_or(cancellation IS NULL) AS d,
 JOIN (SELECT order_id, CAST(min(order_time) AS DATE) AS order_date FROM order_lines GROUP BY 1) o
 USING (order_id)
 GROUP BY 1, 2""")
+MENU_SALES_SQL = """
+WITH sales AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS period, product_name, count(*) AS items,
+         CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue
+  FROM purchases JOIN menu USING (product_id) GROUP BY 1, 2)
+SELECT *, revenue / nullif(sum(revenue) OVER (PARTITION BY period), 0)::DOUBLE AS revenue_share FROM sales"""

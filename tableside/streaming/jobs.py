@@ -18,6 +18,8 @@ from tableside.functions.parsing import (
 from tableside.plans.cleaning import (
     RUN_COLUMNS, number_lines, order_line_problems, parsed_order_lines)
 from tableside.plans.loyalty import points_expr
+from tableside.plans.upserts import combine_ratings, rating_batch, upsert_ratings
+from tableside.sources.store import TableStore
 from tableside.sources.tables import read_table
 from tableside.streaming.changelog import (
     read_arrived, read_stream, run_to_changelog, stream_dir)
@@ -213,3 +215,26 @@ def stream_orders_watermarked(spark: SparkSession, data_dir: str,
                         "orders", F.col("items").cast("bigint").alias("items"))
     log = run_to_changelog(out, folder, "append")
     return log.read_all().drop("_epoch")
+
+
+def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest rating per order, merged into a stored table as ratings arrive.
+
+    Each micro-batch is merged under its epoch number, so a batch processed
+    again after a restart changes nothing. No rating is too late: the merge
+    compares it with the stored one.
+    """
+    folder = stream_dir(spark, "ratings_upsert", data_dir)
+    store = TableStore(spark, f"{folder}/tables", f"ratings_{folder.rpartition('/')[2]}")
+    ratings = read_stream(spark, data_dir, "customer_ratings")
+
+    def merge_batch(batch: DataFrame, epoch: int) -> None:
+        upsert_ratings(store, batch, f"epoch-{epoch}")
+
+    query = (ratings.writeStream.foreachBatch(merge_batch)
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    stored = store.read("ratings_current")
+    if stored is None:  # no file has arrived yet
+        return combine_ratings(rating_batch(read_arrived(spark, data_dir, "customer_ratings")))
+    return stored

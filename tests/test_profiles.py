@@ -17,6 +17,7 @@ CASES = [
     (jobs.sales_top_customers, profiles.SALES_TOP_CUSTOMERS_SQL, True),
     (jobs.sales_by_period, profiles.SALES_BY_PERIOD_SQL, False),
     (jobs.courier_daily_load, profiles.COURIER_DAILY_LOAD_SQL, False),
+    (jobs.menu_sales_by_period, profiles.MENU_SALES_SQL, False),
 ]
 
 
