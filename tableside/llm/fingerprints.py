@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableside.operators.relational import long_array, rank_among
+
 LANES = 64
 MODULUS = 1 << 16
 RANGES_PER_PARTITION = 4
@@ -73,21 +75,6 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(both == 0, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), shared)))
 
 
-def _rank_among(value: Column, cuts: list[int]) -> Column:
-    """Number of sorted ``cuts`` below ``value``, found in two short scans."""
-    size = max(1, round(len(cuts) ** 0.5))
-
-    def below(values: Column) -> Column:
-        return F.size(F.filter(values, lambda cut: cut < value))
-
-    block = below(_long_array(cuts[size - 1::size])) * size
-    return block + below(F.slice(_long_array(cuts), block + 1, size))
-
-
-def _long_array(values: list[int]) -> Column:
-    return F.array(*map(F.lit, values)).cast("array<bigint>")
-
-
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Documents in ranges of ``doc_id``, each with the text of the next lower id.
 
@@ -108,8 +95,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     own = F.struct(F.col("rank").alias("range"), F.lit(0).alias("copied"))
     copy = F.struct(F.when(F.col("rank") == last, 0).otherwise(F.col("rank") + 1).alias("range"),
                     F.when(F.col("rank") == last, 2).otherwise(1).alias("copied"))
-    is_first = F.get(_long_array(cuts), "rank") == F.col("id")
-    placed = (rows.withColumn("rank", _rank_among(F.col("id"), cuts))
+    is_first = F.get(long_array(cuts), "rank") == F.col("id")
+    placed = (rows.withColumn("rank", rank_among(F.col("id"), cuts))
               .select("doc_id", "text", "id", F.explode(
                   F.when(is_first, F.array(own, copy)).otherwise(F.array(own))).alias("at"))
               .select("doc_id", "text", "id", "at.*"))
