@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +31,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus out of the texts.
 
-    A character of which only some bytes repeat is dropped. Documents stay even
-    if nothing is left of their text.
+    A character of which only some bytes repeat is dropped, as are replacement
+    characters in texts that were cut. Documents stay even if nothing is left
+    of their text.
     """
-
-    @F.pandas_udf("string")
-    def whole_characters(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: bytes(text).decode(errors="ignore"))
-
     cut = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("text"))
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -27,7 +27,7 @@ from tableside.llm.perfect_hash import PerfectHash
 # The split pattern that belongs to the vocabulary's rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-MEMO_TOKENS = 200_000
+MEMO_TOKENS = 100_000
 MEMO_LENGTH = 64
 
 
@@ -97,18 +97,6 @@ def _codec(rank_file: bytes) -> ByteBpe:
     return ByteBpe(parse_ranks(rank_file))
 
 
-def encode_column(text: Column | str, rank_file: bytes) -> Column:
-    """Token ids of a text, as binary with four little-endian bytes each; null is empty."""
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file)
-        for texts in batches:
-            yield pd.Series([codec.encode(text or "") for text in texts], dtype=object)
-
-    return encode.asNondeterministic()(text)  # keeps the optimizer from encoding once per use
-
-
 def decode_column(ids: Column | str, rank_file: bytes) -> Column:
     """Bytes that packed token ids stand for."""
 
@@ -129,8 +117,17 @@ def tokenize(docs: DataFrame, rank_path: str) -> DataFrame:
     """
     with open(rank_path, "rb") as file:
         rank_file = file.read()
-    return (docs.withColumn("token_ids", encode_column("text", rank_file))
-            .withColumn("decoded", decode_column("token_ids", rank_file)))
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(rank_file)
+        for texts in batches:
+            ids = [codec.encode(text or "") for text in texts]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(row) for row in ids]})
+
+    # One function for both ways, so that a task needs one Python worker.
+    return (docs.drop("token_ids", "decoded").withColumn("round_trip", round_trip("text"))
+            .select("*", "round_trip.*").drop("round_trip"))
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
