@@ -18,17 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableside.session import work_dir
 
 DIMENSIONS = ("source", "lang", "topic")
 STEM_BYTES = 6
-FEATURES = 1024
+FEATURES = 512
 NO_TOPIC = -1
-TOLERANCE = 5e-3
-LEAST_PROGRESS = 0.7
+TOLERANCE = 1e-2
+LEAST_PROGRESS = 0.5
 CELLS_PER_TASK = 100_000
 SAMPLE_CHARS = 20_000
 SEED = 42
@@ -117,30 +117,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     cells = cells.coalesce(tasks).checkpoint()
     if not total:
         return cells
-    wanted = {}
     for dimension, target in targets.items():
         now = cells.groupBy(dimension).agg((F.sum("tokens") / total).alias("now"))
-        goal = now.join(target.select(dimension, "share"), dimension, "left").select(
-            dimension, F.coalesce("share", "now").alias("share")).where("share > 0").coalesce(tasks).checkpoint()
-        wanted[dimension] = goal.withColumn("goal", F.col("share") * total / goal.agg(F.sum("share")).first()[0])
+        goal = (now.join(target.select(dimension, "share"), dimension, "left")
+                .select(dimension, F.coalesce("share", "now").alias("share")).where("share > 0"))
+        scale = total / (goal.agg(F.sum("share")).first()[0] or 1.0)
+        cells = cells.join(goal.select(dimension, (F.col("share") * scale).alias(f"goal_{dimension}")), dimension)
+    cells = cells.coalesce(tasks).checkpoint()
     before = float("inf")
     while True:
         cells = cells.withColumn("off", F.lit(0.0))
-        for dimension, goal in wanted.items():
-            sums = cells.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("factor")).alias("sum"))
-            scales = sums.join(goal, dimension).select(dimension, (F.col("goal") / F.col("sum")).alias("scale"))
-            cells = (cells.join(scales, dimension).withColumn("factor", F.col("factor") * F.col("scale"))
+        for dimension in targets:
+            now = F.sum(F.col("tokens") * F.col("factor")).over(Window.partitionBy(dimension))
+            cells = (cells.withColumn("scale", F.col(f"goal_{dimension}") / now)
+                     .withColumn("factor", F.col("factor") * F.col("scale"))
                      .withColumn("off", F.greatest("off", F.abs(F.col("scale") - 1))).drop("scale"))
         cells = cells.coalesce(tasks).checkpoint()
-        error = cells.agg(F.max("off")).first()[0]
-        cells = cells.drop("off")
+        error = cells.agg(F.max("off")).first()[0] or 0.0
         if error < TOLERANCE or error > LEAST_PROGRESS * before:
             return cells
         before = error
 
 
 def sample_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7,
-                   rate: float = 1.0, topics: int = 8, sample_rows: int = 2_000) -> DataFrame:
+                   rate: float = 1.0, topics: int = 8, sample_rows: int = 1_000) -> DataFrame:
     """Sampling decision for every document, so that the sample meets the target shares.
 
     ``targets`` has shares for ``source``, ``lang`` or ``topic``; a dimension
