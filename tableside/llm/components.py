@@ -30,8 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = stars.coalesce(tasks)
     while True:
         stars = _small_star(_large_star(stars)).coalesce(tasks).checkpoint()
-        heads = stars.select(F.col("root").alias("node")).distinct()
-        if stars.join(heads, "node", "left_semi").isEmpty():
+        # Done once every node hangs on one root only and no root hangs on another.
+        places = stars.select("node").unionByName(stars.select(F.col("root").alias("node")).distinct())
+        if places.groupBy("node").count().where("count > 1").isEmpty():
             return stars
 
 

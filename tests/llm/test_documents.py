@@ -60,6 +60,13 @@ def test_connected_components_of_chain_star_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
+@pytest.mark.parametrize("chain", [[1, 3, 4, 5, 2], random.Random(47).sample(range(12), 12)])
+def test_connected_components_of_shuffled_chains(spark, chain):
+    links = list(zip(chain, chain[1:]))
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((row["node"], row["root"]) for row in found) == [(i, min(chain)) for i in sorted(chain)[1:]]
+
+
 def test_simhash_groups_match_all_pairs(spark, odd_rows):
     base = 0x0123456789ABCDEF
     prints = [base, base ^ 1, base ^ (3 << 40), base ^ (1 << 33) ^ (1 << 5), base ^ 7, 1 << 62, 0]
