@@ -12,13 +12,14 @@ web hosts.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableside.session import work_dir
@@ -27,11 +28,13 @@ DIMENSIONS = ("source", "lang", "topic")
 STEM_BYTES = 6
 FEATURES = 512
 NO_TOPIC = -1
-TOLERANCE = 1e-2
-LEAST_PROGRESS = 0.5
+TOLERANCE = 1e-3
+SWEEPS = 5
+LEAST_GAIN = 0.01
 CELLS_PER_TASK = 100_000
 SAMPLE_CHARS = 20_000
 SEED = 42
+LOG = logging.getLogger(__name__)
 
 
 class TopicModel(NamedTuple):
@@ -106,10 +109,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     Each table in ``targets`` has a dimension's values and their ``share``;
     values without a target keep their present share, and shares are scaled to
-    add up to 1. Returns the cells with their ``factor``. Ends when no sum is
-    off by more than ``TOLERANCE`` of its target. Targets can contradict each
-    other where combinations are missing, as when a topic has one language; then
-    it ends once a sweep brings the sums hardly nearer.
+    add up to 1. Returns the cells with their ``factor``, and for each dimension
+    how far its value's sum is off its target (``off_`` and the dimension, as a
+    share of the target). Ends when no sum is off by more than ``TOLERANCE``.
+    Targets can contradict each other where combinations are missing, as when a
+    topic has one language; then it ends once ``SWEEPS`` sweeps bring no such sum
+    nearer by ``LEAST_GAIN``, and the largest errors left are logged.
     """
     cells = cells.where("tokens > 0").withColumn("factor", F.lit(1.0))
     total, count = cells.agg(F.sum("tokens"), F.count("*")).first()
@@ -124,19 +129,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         scale = total / (goal.agg(F.sum("share")).first()[0] or 1.0)
         cells = cells.join(goal.select(dimension, (F.col("share") * scale).alias(f"goal_{dimension}")), dimension)
     cells = cells.coalesce(tasks).checkpoint()
-    before = float("inf")
+    offs = [f"off_{dimension}" for dimension in targets]
+    cells = cells.select("*", *(F.lit(float("inf")).alias(off) for off in offs))
     while True:
-        cells = cells.withColumn("off", F.lit(0.0))
-        for dimension in targets:
-            now = F.sum(F.col("tokens") * F.col("factor")).over(Window.partitionBy(dimension))
-            cells = (cells.withColumn("scale", F.col(f"goal_{dimension}") / now)
-                     .withColumn("factor", F.col("factor") * F.col("scale"))
-                     .withColumn("off", F.greatest("off", F.abs(F.col("scale") - 1))).drop("scale"))
+        cells = cells.withColumns({f"last_{off}": F.col(off) for off in offs})
+        for dimension in [*targets] * SWEEPS:
+            cells = cells.withColumn("factor", F.col("factor") / _reached(dimension))
+        cells = cells.withColumns({f"off_{dimension}": F.abs(_reached(dimension) - 1) for dimension in targets})
         cells = cells.coalesce(tasks).checkpoint()
-        error = cells.agg(F.max("off")).first()[0] or 0.0
-        if error < TOLERANCE or error > LEAST_PROGRESS * before:
+        gains = [(F.col(off) > TOLERANCE) & (F.col(off) < (1 - LEAST_GAIN) * F.col(f"last_{off}")) for off in offs]
+        gaining, *errors = cells.agg(F.max(F.greatest(*gains, F.lit(False))), *map(F.max, offs)).first()
+        if not gaining:
+            if max(errors, default=0) > TOLERANCE:
+                LOG.warning("Targets contradict each other; largest errors left: %s", dict(zip(targets, errors)))
             return cells
-        before = error
+
+
+def _reached(dimension: str) -> Column:
+    """Present sum of a cell's value in one dimension, as a share of its goal."""
+    return F.sum(F.col("tokens") * F.col("factor")).over(Window.partitionBy(dimension)) / F.col(f"goal_{dimension}")
 
 
 def sample_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7,

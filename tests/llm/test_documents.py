@@ -242,3 +242,22 @@ def test_mixture_meets_targets(spark):
     assert shares["big"] == pytest.approx(shares["small"], rel=0.01)
     assert mixed.where("probability > 1 or weight < 1").isEmpty() and not mixed.where("not sampled").isEmpty()
     assert mixing.sample_mixture(docs.limit(0)).isEmpty()
+
+
+def test_raking_goes_on_while_related_targets_come_nearer(spark):
+    cells = spark.createDataFrame([("a", "x", 1000), ("a", "y", 10), ("b", "x", 10), ("b", "y", 1000)],
+                                  "source string, lang string, tokens long")
+    goals = {"source": {"a": 0.7, "b": 0.3}, "lang": {"x": 0.4, "y": 0.6}}
+    targets = {name: spark.createDataFrame([*goal.items()], f"{name} string, share double") for name, goal in goals.items()}
+    raked = mixing.rake(cells, targets).collect()
+    for name, goal in goals.items():
+        for value, share in goal.items():
+            assert sum(r["tokens"] * r["factor"] for r in raked if r[name] == value) / 2020 == pytest.approx(share, rel=2e-3)
+
+
+def test_raking_ends_on_contradictory_targets(spark, caplog):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    targets = {"source": spark.createDataFrame([("a", 0.7), ("b", 0.3)], "source string, share double"),
+               "lang": spark.createDataFrame([("x", 0.5), ("y", 0.5)], "lang string, share double")}
+    assert {round(r["off_source"], 3) for r in mixing.rake(cells, targets).collect()} == {0.286, 0.667}
+    assert "source" in caplog.text
