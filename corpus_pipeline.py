@@ -42,8 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target weights."""
-    return mixing.sample_mixture(docs).where("sampled").select(docs.columns)
+    """Sample or repeat documents so that sources, languages and topics meet their target weights."""
+    return mixing.repeat_by_weight(mixing.sample_mixture(docs)).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

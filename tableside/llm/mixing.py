@@ -182,11 +182,25 @@ def sample_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     path = f"{folder}/mixtures/{uuid.uuid4().hex}"
     rake(cells, goals).select(*names, "factor").write.parquet(path)
     factor = F.coalesce("factor", F.lit(1.0)) * rate
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id", "source"), 11) / float(1 << 53))
     return (read.select("*", *keys).join(spark.read.parquet(path), names, "left")
             .withColumn("probability", F.least(F.lit(1.0), factor))
             .withColumn("weight", F.greatest(F.lit(1.0), factor))
-            .withColumn("sampled", draw < F.col("probability")).drop(*names, "factor"))
+            .withColumn("sampled", _draw() < F.col("probability")).drop(*names, "factor"))
+
+
+def _draw() -> Column:
+    """Number from 0 to 1 for each document, the same in every run."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id", "source"), 11) / float(1 << 53)
+
+
+def repeat_by_weight(mixed: DataFrame) -> DataFrame:
+    """The sampled documents, each as often as its ``weight`` says, so that plain token counts meet the targets.
+
+    The fraction of a weight is the probability of one more copy.
+    """
+    copies = F.floor("weight") + (_draw() < F.col("weight") % 1).cast("int")
+    return mixed.where("sampled").withColumn(
+        "copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("copy")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import sample_to_targets
 from tableside.llm import bpe, fingerprints, language, mixing, repeats, simhash, toxicity
 from tableside.llm.components import connected_components
 from tableside.llm.lexicon import FuzzyLexicon
@@ -261,3 +262,10 @@ def test_raking_ends_on_contradictory_targets(spark, caplog):
                "lang": spark.createDataFrame([("x", 0.5), ("y", 0.5)], "lang string, share double")}
     assert {round(r["off_source"], 3) for r in mixing.rake(cells, targets).collect()} == {0.286, 0.667}
     assert "source" in caplog.text
+
+
+def test_sampled_corpus_meets_targets_of_growing_sources(spark):
+    rows = [(i, prose(i, 20), "en", "small" if i % 10 == 0 else "big", 0) for i in range(2000)]
+    sampled = sample_to_targets(spark, spark.createDataFrame(rows, SCHEMA), "")
+    counts = {r["source"]: r["count"] for r in sampled.groupBy("source").count().collect()}
+    assert counts["small"] / sum(counts.values()) == pytest.approx(1 / (1 + 9 ** 0.7), rel=0.1)
