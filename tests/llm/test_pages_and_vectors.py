@@ -19,6 +19,13 @@ def test_article_text_without_the_rest():
     assert html_text.page_lines(None) == ([], []) and html_text.page_lines("plain &am") == ([], ["plain &am"])
 
 
+def test_names_of_containers_never_hide_the_only_article():
+    for page in ('<div class="content has-sidebar"><article>Text</article></div>', '<article class="post social-policy">Text</article>',
+                 '<article class="search">Text</article>', '<div id="search"><main>Text</main></div>'):
+        assert html_text.page_lines(page + '<div class="wide menu">Menu</div><div id=footer>End</div>') == (["Text"], [])
+    assert html_text.page_lines('<article>Text<div class="related"><article>Teaser</article></div></article>') == (["Text"], [])
+
+
 def test_pages_without_article_lose_shared_lines(spark):
     page = "<body><div>Start</div><p>Own {0}</p><div>Imprint</div></body>"
     rows = [(i, f"http://h{i % 2}.com/{i}", page.format(i)) for i in range(8)]
