@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a multiset hash over paragraphs.
 
 Every paragraph is hashed to a wide vector, and a document's fingerprint is the
-sum of its paragraphs' vectors, each of the 64 lanes modulo 2**16. Hence the
+sum of its paragraphs' vectors, each of the 64 lanes modulo 2**32. Hence the
 order of paragraphs doesn't matter, and a paragraph is inserted or deleted by
 adding or subtracting its vector, without reading the rest of the document.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tableside.operators.relational import long_array, rank_among
 
 LANES = 64
-MODULUS = 1 << 16
+MODULUS = 1 << 32
 RANGES_PER_PARTITION = 4
 LOWEST_ID = -(1 << 63)
 
@@ -47,7 +47,7 @@ def multiset_lanes(texts: DataFrame, keys: list[str], text: str = "text") -> Dat
     ones = [F.col(f"s{bit}").bitwiseAND((1 << half) - 1) for bit in range(half)]
     ones += [F.shiftrightunsigned(f"s{bit}", half) for bit in range(half)]
     return counted.select(*keys, F.transform(
-        F.array(*ones), lambda count: F.pmod(2 * count - F.col("n"), F.lit(MODULUS)).cast("int")).alias("lanes"))
+        F.array(*ones), lambda count: F.pmod(2 * count - F.col("n"), F.lit(MODULUS))).alias("lanes"))
 
 
 def add_lanes(a: Column, b: Column) -> Column:
@@ -61,8 +61,8 @@ def subtract_lanes(a: Column, b: Column) -> Column:
 
 
 def lanes_text(lanes: Column) -> Column:
-    """Lanes as text, four hex digits each."""
-    return F.lower(F.array_join(F.transform(lanes, lambda x: F.lpad(F.hex(x), 4, "0")), ""))
+    """Lanes as text, eight hex digits each."""
+    return F.lower(F.array_join(F.transform(lanes, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -179,6 +179,11 @@ def test_fingerprints_add_up(spark):
     assert row["ab"] == row["ba"] == row["sum"] and row["less"] == row["a"]
 
 
+def test_long_repetitive_texts_stay_alike(spark):
+    found = fingerprints.fingerprint_edits(documents(spark, [(2, "amber " * 100_000), (1, "birch")])).collect()
+    assert {r["doc_id"]: r["near_edited"] for r in found}[2] == pytest.approx(0.92, abs=0.01)
+
+
 def test_lexicon_finds_one_edit_only():
     lexicon = FuzzyLexicon(["rotten", "vile"])
     assert lexicon.find("rotten") == ("rotten", 0)
