@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +26,15 @@ from tableside.session import work_dir
 
 DIMENSIONS = ("source", "lang", "topic")
 STEM_BYTES = 6
-FEATURES = 512
+FEATURES = 1024
 NO_TOPIC = -1
 TOLERANCE = 1e-3
 SWEEPS = 5
 LEAST_GAIN = 0.01
 CELLS_PER_TASK = 100_000
-SAMPLE_CHARS = 20_000
+TEXTS = 1_000
+ROUNDS = 20
+SCALE = 1 << 24
 SEED = 42
 LOG = logging.getLogger(__name__)
 
@@ -63,36 +65,105 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
 
 
-def fit_topics(texts: list[str], topics: int) -> TopicModel:
-    """Group sample texts by spherical k-means over weighted stems; starts from texts far apart."""
-    counts = np.array([stem_counts(text) for text in texts], float).reshape(-1, FEATURES)
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))
-    rows = _unit(np.log1p(counts) * rarity)
-    rows = rows[rows.any(axis=1)]
-    if not len(rows):
-        return TopicModel(rarity, np.zeros((0, FEATURES)))
-    centres = rows[:1]
-    while len(centres) < min(topics, len(rows)):
-        centres = np.vstack([centres, rows[(rows @ centres.T).max(axis=1).argmin()]])
-    for _ in range(20):
-        nearest = (rows @ centres.T).argmax(axis=1)
-        sums = np.stack([rows[nearest == topic].sum(axis=0) for topic in range(len(centres))])
-        centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+def pack_stems(text: str | None) -> bytes:
+    """Places of a text's stems, then their counts, four bytes each."""
+    counts = stem_counts(text)
+    places = np.flatnonzero(counts)
+    return np.concatenate([places, counts[places]]).astype("<u4").tobytes()
+
+
+def stem_rows(packed: Sequence[bytes], rarity: np.ndarray) -> np.ndarray:
+    """Vectors of weighted stems with length ``SCALE``, in whole numbers, so that their sums don't depend on order."""
+    stems = [np.frombuffer(data, "<u4").reshape(2, -1) for data in packed]
+    owners = np.repeat(np.arange(len(stems)), [found.shape[1] for found in stems])
+    places, counts = np.concatenate(stems, axis=1)
+    weights = np.log1p(counts) * rarity[places]
+    norms = np.sqrt(np.bincount(owners, weights ** 2, len(stems)))
+    rows = np.zeros((len(stems), FEATURES))
+    rows[owners, places] = np.rint(weights * SCALE / np.where(norms > 0, norms, 1)[owners])
+    return rows
+
+
+def _totals(stems: DataFrame, add: Callable[[Sequence[bytes]], np.ndarray], size: int) -> np.ndarray:
+    """Sum of ``add`` over all rows; every task adds up its own rows first."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                total += add(batch["stems"][start:start + TEXTS]).astype(np.int64)
+        places = np.flatnonzero(total)
+        yield pd.DataFrame({"place": places, "n": total[places]})
+
+    sums = np.zeros(size)
+    for place, n in stems.mapInPandas(partial, "place int, n long").groupBy("place").agg(F.sum("n")).collect():
+        sums[place] = n
+    return sums
+
+
+def fit_topics(stems: DataFrame, topics: int) -> TopicModel:
+    """Group all texts by spherical k-means over their weighted ``stems``.
+
+    Starts from texts drawn in proportion to their distance from those drawn
+    before. Only the centres and one sum per centre and stem reach the driver.
+    """
+    stems = stems.select("stems").where("length(stems) > 0")
+
+    def present(packed: Sequence[bytes]) -> np.ndarray:
+        places = [np.frombuffer(data, "<u4", len(data) // 8) for data in packed]
+        return np.bincount(np.concatenate(places), minlength=FEATURES)
+
+    rarity = np.log((1 + stems.count()) / (1 + _totals(stems, present, FEATURES)))
+    centres = np.zeros((0, FEATURES))
+    while len(centres) < topics:
+        @F.pandas_udf("double")
+        def distance(packed: pd.Series) -> pd.Series:
+            parts = [stem_rows(packed[i:i + TEXTS], rarity) for i in range(0, len(packed), TEXTS)]
+            return pd.Series([far for rows in parts for far in
+                              rows.any(axis=1) - (rows @ centres.T).max(axis=1, initial=0) / SCALE], dtype=float)
+
+        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(len(centres)), "stems"), 11) + 0.5) / float(1 << 53)
+        drawn = (stems.withColumn("distance", distance("stems")).where("distance > 1e-6")
+                 .orderBy(-F.log(draw) / F.col("distance"), "stems").first())
+        if not drawn:
+            break
+        centres = np.vstack([centres, _unit(stem_rows([drawn["stems"]], rarity))])
+    for _ in range(ROUNDS if len(centres) else 0):
+        def sums(packed: Sequence[bytes]) -> np.ndarray:
+            rows = stem_rows(packed, rarity)
+            return (np.eye(len(centres))[(rows @ centres.T).argmax(axis=1)].T @ rows).ravel()
+
+        found = _totals(stems, sums, centres.size).reshape(centres.shape)
+        moved = np.where(found.any(axis=1, keepdims=True), _unit(found), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return TopicModel(rarity, centres)
 
 
+def nearest_topics(packed: Sequence[bytes], model: TopicModel) -> np.ndarray:
+    """Topic of each text by its stems, ``NO_TOPIC`` without any."""
+    topics = np.full(len(packed), NO_TOPIC)
+    for start in range(0, len(packed) if len(model.centres) else 0, TEXTS):
+        part = packed[start:start + TEXTS]
+        near = (stem_rows(part, model.rarity) @ model.centres.T).argmax(axis=1)
+        topics[start:start + TEXTS] = np.where([len(data) > 0 for data in part], near, NO_TOPIC)
+    return topics
+
+
+def read_stems(texts: pd.Series) -> pd.DataFrame:
+    """Packed stems and number of words of each text."""
+    packed = [pack_stems(text) for text in texts]
+    words = [int(np.frombuffer(data, "<u4")[len(data) // 8:].sum()) for data in packed]
+    return pd.DataFrame({"stems": packed, "n_tokens": words})
+
+
 def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
     """All columns of ``docs`` with ``topic`` (``NO_TOPIC`` without words) and ``n_tokens``, its number of words."""
 
     @F.pandas_udf("topic int, n_tokens long")
-    def assign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                counts = stem_counts(text)
-                near = (np.log1p(counts) * model.rarity) @ model.centres.T
-                rows.append((int(near.argmax()) if len(near) and counts.any() else NO_TOPIC, int(counts.sum())))
-            yield pd.DataFrame(rows, columns=["topic", "n_tokens"])
+    def assign(texts: pd.Series) -> pd.DataFrame:
+        read = read_stems(texts)
+        return pd.DataFrame({"topic": nearest_topics(read["stems"], model), "n_tokens": read["n_tokens"]})
 
     return docs.drop("topic", "n_tokens").withColumn("read", assign("text")).select("*", "read.*").drop("read")
 
@@ -151,12 +222,12 @@ def _reached(dimension: str) -> Column:
 
 
 def sample_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7,
-                   rate: float = 1.0, topics: int = 8, sample_rows: int = 1_000) -> DataFrame:
+                   rate: float = 1.0, topics: int = 8) -> DataFrame:
     """Sampling decision for every document, so that the sample meets the target shares.
 
     ``targets`` has shares for ``source``, ``lang`` or ``topic``; a dimension
-    without them gets tempered ones. Topics are learned from ``sample_rows``
-    texts, chosen by a hash of their id. A document's ``probability`` is
+    without them gets tempered ones. Topics are learned from all
+    whole texts. A document's ``probability`` is
     ``rate`` times its cell's factor, at most 1. What exceeds 1 goes into
     ``weight``, so that weighted token counts of the sample meet the targets.
 
@@ -168,21 +239,29 @@ def sample_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     """
     spark = docs.sparkSession
     folder = work_dir(spark)
-    chosen = (docs.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    texts = [row["text"] for row in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .orderBy("doc_id", "text").select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()]
-    read = with_topics(docs.drop("probability", "weight", "sampled"), fit_topics(texts, topics))
+    path = f"{folder}/mixtures/{uuid.uuid4().hex}"
     keys = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(f"cell_{name}") for name in DIMENSIONS]
     names = [f"cell_{name}" for name in DIMENSIONS]
-    cells = read.select(*keys, "n_tokens").groupBy(names).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
+    # Stems are counted once and stored, since every round of learning topics reads them.
+    count = F.pandas_udf(read_stems, "stems binary, n_tokens long")
+    (docs.select(*keys[:2], count("text").alias("read")).select(*names[:2], "read.*")
+     .write.option("compression", "zstd").parquet(f"{path}/stems"))
+    stems = spark.read.parquet(f"{path}/stems")
+    model = fit_topics(stems, topics)
+
+    @F.pandas_udf("int")
+    def nearest(packed: pd.Series) -> pd.Series:
+        return pd.Series(nearest_topics(packed, model))
+
+    cells = (stems.withColumn("cell_topic", nearest("stems").cast("string"))
+             .groupBy(names).agg(F.sum("n_tokens").alias("tokens")).checkpoint())
+    read = with_topics(docs.drop("probability", "weight", "sampled"), model)
     given = {f"cell_{name}": target.withColumnRenamed(name, f"cell_{name}") for name, target in (targets or {}).items()}
     goals = {name: given[name] if name in given else tempered_targets(cells, name, power) for name in names}
     # Written as a table, so that the planner knows its size when it chooses the join.
-    path = f"{folder}/mixtures/{uuid.uuid4().hex}"
-    rake(cells, goals).select(*names, "factor").write.parquet(path)
+    rake(cells, goals).select(*names, "factor").write.parquet(f"{path}/factors")
     factor = F.coalesce("factor", F.lit(1.0)) * rate
-    return (read.select("*", *keys).join(spark.read.parquet(path), names, "left")
+    return (read.select("*", *keys).join(spark.read.parquet(f"{path}/factors"), names, "left")
             .withColumn("probability", F.least(F.lit(1.0), factor))
             .withColumn("weight", F.greatest(F.lit(1.0), factor))
             .withColumn("sampled", _draw() < F.col("probability")).drop(*names, "factor"))

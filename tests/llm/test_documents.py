@@ -274,3 +274,10 @@ def test_sampled_corpus_meets_targets_of_growing_sources(spark):
     sampled = sample_to_targets(spark, spark.createDataFrame(rows, SCHEMA), "")
     counts = {r["source"]: r["count"] for r in sampled.groupBy("source").count().collect()}
     assert counts["small"] / sum(counts.values()) == pytest.approx(1 / (1 + 9 ** 0.7), rel=0.1)
+
+
+def test_topics_that_stand_late_in_long_texts_are_learned(spark):
+    tails = ["birch cedar delta ember", "marsh north ocean ledge"]
+    docs = documents(spark, [(i, "amber " * 3400 + tails[i % 2]) for i in range(30)])
+    found = {(r["doc_id"] % 2, r["topic"]) for r in mixing.sample_mixture(docs, topics=2).collect()}
+    assert len(found) == 2 and {topic for _, topic in found} == {0, 1}
