@@ -15,10 +15,10 @@ SENTINELS = ("", "null", "NaN")
 
 # A modifier list: comma-separated non-negative integers, spaces allowed
 # around each piece.
-ID_LIST_PATTERN = r"^ *[0-9]+ *(, *[0-9]+ *)*$"
+ID_LIST_PATTERN = r"^ *[0-9]+ *(, *[0-9]+ *)*\z"
 
 # The pickup time format couriers type.
-PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Unit words couriers append to distances and durations (lower case only).
 UNIT_PATTERN = "[a-z]+"

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableside.plans import (
-    approx, cleaning, delivery, forecast, ingredients, itemsets, kpis, loyalty, models, orders, pricing,
-    profiles, segments, upserts, validation)
+    approx, cleaning, comments, delivery, forecast, ingredients, itemsets, kpis, loyalty, models, offers, orders,
+    pricing, profiles, retention, segments, staffing, upserts, validation)
 from tableside.sources import ingest
-from tableside.sources.store import TableStore
+from tableside.sources.store import TableStore, list_files
 from tableside.plans.cleaning import Cleaned
 from tableside.session import work_dir
-from tableside.sources.tables import Tables, read_table, table_path, typed
+from tableside.sources.tables import PinnedTables, Tables, table_path, typed
 
 
 def _loyalty_inputs(spark: SparkSession, data_dir: str):
@@ -102,8 +102,13 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- delivery cleaning -------------------------------------------------------
 
-def _clean(spark: SparkSession, data_dir: str) -> Cleaned:
-    return Tables(spark, data_dir).cleaned
+def _tables(spark: SparkSession, data_dir: str | Tables) -> Tables:
+    """The raw tables of a folder, or those that a job running several reports gives."""
+    return data_dir if isinstance(data_dir, Tables) else Tables(spark, data_dir)
+
+
+def _clean(spark: SparkSession, data_dir: str | Tables) -> Cleaned:
+    return _tables(spark, data_dir).cleaned
 
 
 def clean_order_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +148,11 @@ def orders_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.item_count(_clean(spark, data_dir).mod_rows)
 
 
-def orders_item_count_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_item_count_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.item_count(_clean(spark, data_dir).parsed_lines)
 
 
-def orders_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_distinct_count(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.distinct_orders(_clean(spark, data_dir).parsed_lines)
 
 
@@ -155,7 +160,7 @@ def orders_successful(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.successful_orders(_clean(spark, data_dir).runs)
 
 
-def orders_successful_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_successful_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.successful_by_courier(_clean(spark, data_dir).runs)
 
 
@@ -164,7 +169,7 @@ def orders_delivered_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.delivered_by_type(orders.delivered_rows(c.mod_rows, c.runs))
 
 
-def orders_delivered_by_type_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_delivered_by_type_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.delivered_by_type(_clean(spark, data_dir).delivered_lines)
 
 
@@ -172,7 +177,7 @@ def orders_type_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.type_by_customer(_clean(spark, data_dir).mod_rows)
 
 
-def orders_type_by_customer_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_type_by_customer_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.type_by_customer(_clean(spark, data_dir).parsed_lines)
 
 
@@ -180,7 +185,7 @@ def orders_largest(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.largest(_clean(spark, data_dir).mod_rows, 4)
 
 
-def orders_largest_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_largest_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.largest(_clean(spark, data_dir).delivered_lines, 1)
 
 
@@ -189,7 +194,7 @@ def orders_changed_vs_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.changed_vs_plain_as_written(c.mod_rows, c.runs)
 
 
-def orders_changed_vs_plain_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_changed_vs_plain_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.changed_vs_plain(_clean(spark, data_dir).delivered_lines,
                                    orders.line_changed())
 
@@ -199,7 +204,7 @@ def orders_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.both_changes(orders.delivered_rows(c.mod_rows, c.runs), orders.mod_both())
 
 
-def orders_both_changes_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_both_changes_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.both_changes(_clean(spark, data_dir).delivered_lines, orders.line_both())
 
 
@@ -207,7 +212,7 @@ def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.by_hour(_clean(spark, data_dir).mod_rows)
 
 
-def orders_by_hour_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_hour_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.by_hour(_clean(spark, data_dir).parsed_lines)
 
 
@@ -215,7 +220,7 @@ def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.by_weekday(_clean(spark, data_dir).mod_rows)
 
 
-def orders_by_weekday_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_weekday_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return orders.by_weekday(_clean(spark, data_dir).parsed_lines)
 
 
@@ -225,8 +230,8 @@ def delivery_weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.weekly_signups_iso(Tables(spark, data_dir).runners)
 
 
-def delivery_weekly_signups_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.weekly_signups(Tables(spark, data_dir).runners)
+def delivery_weekly_signups_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
+    return delivery.weekly_signups(_tables(spark, data_dir).runners)
 
 
 def delivery_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +239,7 @@ def delivery_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.pickup_minutes_as_written(c.mod_rows, c.runs)
 
 
-def delivery_pickup_minutes_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_pickup_minutes_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c = _clean(spark, data_dir)
     return delivery.pickup_minutes(c.parsed_lines, c.runs)
 
@@ -244,7 +249,7 @@ def delivery_prep_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.prep_by_size_as_written(c.mod_rows, c.runs)
 
 
-def delivery_prep_by_size_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_prep_by_size_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c = _clean(spark, data_dir)
     return delivery.prep_by_size(c.parsed_lines, c.runs)
 
@@ -254,41 +259,41 @@ def delivery_distance_by_customer(spark: SparkSession, data_dir: str) -> DataFra
     return delivery.distance_by_customer_as_written(c.mod_rows, c.runs)
 
 
-def delivery_distance_by_customer_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_distance_by_customer_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c = _clean(spark, data_dir)
     return delivery.distance_by_customer(c.parsed_lines, c.runs)
 
 
-def delivery_duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_duration_range(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return delivery.duration_range(_clean(spark, data_dir).runs)
 
 
-def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_speed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return delivery.speed(_clean(spark, data_dir).runs)
 
 
-def delivery_success_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_success_by_courier(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return delivery.success_by_courier(_clean(spark, data_dir).runs)
 
 
 # --- ingredients -------------------------------------------------------------
 
-def _ingredient_inputs(spark: SparkSession, data_dir: str):
-    t = Tables(spark, data_dir)
+def _ingredient_inputs(spark: SparkSession, data_dir: str | Tables):
+    t = _tables(spark, data_dir)
     return t.cleaned, t.dim("pizza_names"), t.dim("pizza_toppings")
 
 
-def ingredients_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredients_standard(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
     return ingredients.standard(c.recipes, names, toppings)
 
 
-def ingredients_top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredients_top_extra(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c, _, toppings = _ingredient_inputs(spark, data_dir)
     return ingredients.top_extra(c.mod_rows, toppings)
 
 
-def ingredients_top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredients_top_exclusion(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c, _, toppings = _ingredient_inputs(spark, data_dir)
     return ingredients.top_exclusion(c.mod_rows, toppings)
 
@@ -299,7 +304,7 @@ def ingredients_order_label(spark: SparkSession, data_dir: str) -> DataFrame:
                                               ingredients.classic_labels(spark))
 
 
-def ingredients_order_label_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredients_order_label_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
     return ingredients.order_label(c.order_lines, names, toppings)
 
@@ -309,7 +314,7 @@ def ingredients_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.order_detail_as_written(c.mods, c.recipes, names, toppings)
 
 
-def ingredients_order_detail_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredients_order_detail_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
     return ingredients.order_detail(c.order_lines, c.recipes, names, toppings)
 
@@ -319,7 +324,7 @@ def ingredients_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.usage_as_written(c.mod_rows, c.recipes, names, toppings)
 
 
-def ingredients_usage_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredients_usage_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     c, names, toppings = _ingredient_inputs(spark, data_dir)
     return ingredients.usage(c.delivered_lines, c.recipes, names, toppings)
 
@@ -345,7 +350,7 @@ def pricing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.revenue(orders.delivered_rows(c.mod_rows, c.runs), pricing.base_price())
 
 
-def pricing_revenue_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def pricing_revenue_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return pricing.revenue(_clean(spark, data_dir).delivered_lines, pricing.base_price())
 
 
@@ -355,7 +360,7 @@ def pricing_revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame
     return pricing.revenue(orders.delivered_rows(c.mod_rows, c.runs), price)
 
 
-def pricing_revenue_with_extras_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def pricing_revenue_with_extras_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return pricing.revenue(_clean(spark, data_dir).delivered_lines, pricing.line_price())
 
 
@@ -364,14 +369,14 @@ def pricing_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.profit_as_written(t.cleaned.mod_rows, t.dim("pizza_names"), t.cleaned.runs)
 
 
-def pricing_profit_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def pricing_profit_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
+    t = _tables(spark, data_dir)
     return pricing.profit(t.cleaned.delivered_lines, t.dim("pizza_names"), t.cleaned.runs)
 
 
 # --- KPIs --------------------------------------------------------------------
 
-def kpi_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_success_rate(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return kpis.success_rate(_clean(spark, data_dir).runs)
 
 
@@ -381,7 +386,7 @@ def kpi_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
                                     pricing.base_price())
 
 
-def kpi_average_order_value_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_average_order_value_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return kpis.average_order_value_by_order(_clean(spark, data_dir).delivered_lines,
                                              pricing.base_price())
 
@@ -390,7 +395,7 @@ def kpi_average_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.average_delivery_time(_clean(spark, data_dir).runs, minutes_as_seconds=True)
 
 
-def kpi_average_delivery_time_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_average_delivery_time_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return kpis.average_delivery_time(_clean(spark, data_dir).runs, minutes_as_seconds=False)
 
 
@@ -398,15 +403,15 @@ def kpi_courier_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.courier_efficiency(_clean(spark, data_dir).runs, minutes_as_seconds=True)
 
 
-def kpi_courier_efficiency_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_courier_efficiency_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return kpis.courier_efficiency(_clean(spark, data_dir).runs, minutes_as_seconds=False)
 
 
-def kpi_average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.average_rating(Tables(spark, data_dir).customer_ratings)
+def kpi_average_rating(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
+    return kpis.average_rating(_tables(spark, data_dir).customer_ratings)
 
 
-def kpi_average_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_average_distance(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return kpis.average_distance(_clean(spark, data_dir).runs)
 
 
@@ -414,7 +419,7 @@ def kpi_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.peak_pickup_hour(_clean(spark, data_dir).runs)
 
 
-def kpi_peak_hour_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_peak_hour_fixed(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     return kpis.peak_order_hour(_clean(spark, data_dir).delivered_lines)
 
 
@@ -453,6 +458,78 @@ def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.sales_by_period(_clean(spark, data_dir).delivered_lines, "day")
 
 
+# --- all reports of the delivery service at once ------------------------------
+
+DELIVERY_REPORTS = (
+    orders_item_count_fixed, orders_distinct_count, orders_successful_fixed,
+    orders_delivered_by_type_fixed, orders_type_by_customer_fixed, orders_largest_fixed,
+    orders_changed_vs_plain_fixed, orders_both_changes_fixed, orders_by_hour_fixed,
+    orders_by_weekday_fixed, ingredients_standard, ingredients_top_extra,
+    ingredients_top_exclusion, ingredients_order_label_fixed, ingredients_order_detail_fixed,
+    ingredients_usage_fixed, pricing_revenue_fixed, pricing_revenue_with_extras_fixed,
+    pricing_profit_fixed, kpi_success_rate, kpi_average_order_value_fixed,
+    kpi_average_delivery_time_fixed, kpi_courier_efficiency_fixed, kpi_average_rating,
+    kpi_average_distance, kpi_peak_hour_fixed, delivery_weekly_signups_fixed,
+    delivery_pickup_minutes_fixed, delivery_prep_by_size_fixed, delivery_distance_by_customer_fixed,
+    delivery_duration_range, delivery_speed, delivery_success_by_courier)
+
+
+def delivery_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every delivery report on one state of the tables and store each result under its name.
+
+    Order lines and dispatch rows are cleaned once for all reports. Results replace
+    the earlier ones in one commit. Returns each report's number of rows.
+    """
+    tables, inputs = PinnedTables(spark, data_dir), _store(spark, "delivery_report_inputs")
+    cleaned = tables.cleaned
+    cleaned.order_lines = inputs.write("order_lines", cleaned.order_lines)
+    cleaned.parsed_lines = cleaned.order_lines.drop("line_no")
+    cleaned.runs = inputs.write("runs", cleaned.runs)
+    stored = _store(spark, "delivery_reports").write_together(
+        {report.__name__: report(spark, tables) for report in DELIVERY_REPORTS})
+    return spark.createDataFrame([(name, rows.count()) for name, rows in stored.items()], "report string, rows bigint")
+
+
+# --- customers, offers and staffing ------------------------------------------
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.customer_retention(Tables(spark, data_dir).customer_orders)
+
+
+def menu_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Items to offer each customer.
+
+    How often withheld purchases are recommended is stored as ``recommendation_quality``.
+    """
+    p, m, _ = _loyalty_inputs(spark, data_dir)
+    store = _store(spark, "loyalty")
+    bought = store.write("bought_items", offers.bought_items(p, m))
+    store.write("recommendation_quality", offers.recommendation_quality(bought, m, k))
+    return offers.recommend(bought, m, k)
+
+
+def pizza_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return offers.pizza_suggestions(t.customer_orders, t.dim("pizza_names"), t.dim("pizza_recipes"))
+
+
+def rating_comment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comments.comment_words(profiles.latest_ratings(Tables(spark, data_dir).customer_ratings))
+
+
+def _dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current dispatch row of every order."""
+    return upserts.current_dispatches(upserts.dispatch_batch(Tables(spark, data_dir).runner_orders))
+
+
+def couriers_needed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing.couriers_by_hour(_dispatches(spark, data_dir))
+
+
+def courier_shifts(spark: SparkSession, data_dir: str, gap_minutes: int = staffing.GAP_MINUTES) -> DataFrame:
+    return staffing.courier_shifts(_dispatches(spark, data_dir), gap_minutes)
+
+
 # --- stored tables: loads, cleaning, upserts and quarantine -----------------
 
 def _store(spark: SparkSession, namespace: str) -> TableStore:
@@ -478,41 +555,63 @@ def delivery_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _store(spark, "delivery_clean"), buckets)
 
 
-def _merge_new_files(spark: SparkSession, data_dir: str, table: str, targets: dict) -> DataFrame:
-    """Bring stored tables up to date with a raw table's files; return the last one.
+# Stored tables behind each upsert: how a batch is reduced, and how its rows are combined with stored ones.
+UPSERTS = {
+    "members_upsert": ("members", {"members_dim": (upserts.member_batch, upserts.combine_members)}),
+    "runner_orders_upsert": ("runner_orders", {
+        "dispatch_quarantine": (cleaning.delivery_value_problems, upserts.all_rows),
+        "dispatch_state": (upserts.dispatch_batch, upserts.combine_dispatches)}),
+    "ratings_upsert": ("customer_ratings", {"ratings_current": (upserts.rating_batch, upserts.combine_ratings)}),
+}
 
-    The state belongs to the data folder. ``targets`` maps each stored table
-    to the functions that reduce new rows and combine them with stored ones.
-    """
-    folder = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    store = _store(spark, f"upserts_{folder}")
-    files = upserts.file_ids(spark.read.parquet(table_path(data_dir, table)))
-    if not files:  # a table without rows has no state to bring up to date
-        reduce_batch, combine = list(targets.values())[-1]
-        return combine(reduce_batch(read_table(spark, data_dir, table)))
+
+def _upsert_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The stored state belongs to the data folder."""
+    return _store(spark, f"upserts_{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+
+
+def _merge_new_files(spark: SparkSession, data_dir: str, upsert: str, slices: int = 1) -> DataFrame:
+    """Bring the stored tables of an upsert up to date with a raw table's files; return the last one."""
+    table, targets = UPSERTS[upsert]
+    store = _upsert_store(spark, data_dir)
+    files = upserts.file_ids(spark, table_path(data_dir, table))
 
     def read(paths: list[str]) -> DataFrame:
         return typed(spark.read.parquet(*paths), table)
 
     for name, (reduce_batch, combine) in targets.items():
-        merged = upserts.merge_files(store, name, files, read, reduce_batch, combine)
+        merged = upserts.merge_files(store, name, files, read, reduce_batch, combine, slices)
     return merged
 
 
 def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _merge_new_files(spark, data_dir, "members", {
-        "members_dim": (upserts.member_batch, upserts.combine_members)})
+    return _merge_new_files(spark, data_dir, "members_upsert")
 
 
 def runner_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserts.current_dispatches(_merge_new_files(spark, data_dir, "runner_orders", {
-        "dispatch_quarantine": (cleaning.delivery_value_problems, lambda rows: rows),
-        "dispatch_state": (upserts.dispatch_batch, upserts.combine_dispatches)}))
+    return upserts.current_dispatches(_merge_new_files(spark, data_dir, "runner_orders_upsert"))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _merge_new_files(spark, data_dir, "customer_ratings", {
-        "ratings_current": (upserts.rating_batch, upserts.combine_ratings)})
+    return _merge_new_files(spark, data_dir, "ratings_upsert")
+
+
+def stored_tables_compact(spark: SparkSession, data_dir: str, batches: int = 10) -> DataFrame:
+    """Merge the small files of all upserted tables; return rows and files of each main table.
+
+    Input that isn't merged yet is merged first, in ``batches``. Readers and later
+    upserts go on as before, and a job that stopped can simply run again.
+    """
+    store, report = _upsert_store(spark, data_dir), []
+    for upsert, (_, targets) in UPSERTS.items():
+        _merge_new_files(spark, data_dir, upsert, batches)
+        for name, (_, combine) in targets.items():
+            before = len(list_files(spark, *store.parts(name)))
+            store.compact(name, combine, register=combine is upserts.all_rows)
+            parts = store.parts(name)
+        report.append((upsert, spark.read.parquet(*parts).count(), before, len(list_files(spark, *parts))))
+    store.compact_log()
+    return spark.createDataFrame(report, "query string, rows bigint, files_before bigint, files_after bigint")
 
 
 def delivery_validate(spark: SparkSession, data_dir: str) -> DataFrame:

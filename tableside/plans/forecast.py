@@ -18,13 +18,14 @@ def daily_portions(portions: DataFrame) -> DataFrame:
 
 def forecast_days(history: DataFrame, days: int = 7) -> DataFrame:
     """Expected portions of every topping on the ``days`` after the latest date."""
+    first, last = (history.agg(limit("order_date")).scalar() for limit in (F.min, F.max))
     span = history.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).filter("last IS NOT NULL")
     calendar = (span.select(F.explode(F.sequence("first", "last")).alias("day"))
                 .groupBy(F.dayofweek("day").alias("weekday")).agg(F.count(F.lit(1)).alias("n_days")))
     by_weekday = (history.groupBy("topping_name", F.dayofweek("order_date").alias("weekday"))
                   .agg(F.sum("portions").alias("on_weekday")))
-    # ``span`` has one row.
-    by_topping = history.groupBy("topping_name").agg(F.sum("portions").alias("in_all")).crossJoin(F.broadcast(span))
+    by_topping = (history.groupBy("topping_name").agg(F.sum("portions").alias("in_all"))
+                  .withColumns({"first": first, "last": last}))
     coming = by_topping.select(
         "topping_name", (F.col("in_all") / (F.datediff("last", "first") + 1)).alias("mean"),
         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", days))).alias("order_date"))
@@ -37,9 +38,8 @@ def forecast_days(history: DataFrame, days: int = 7) -> DataFrame:
 
 def forecast_errors(history: DataFrame, days: int = 7) -> DataFrame:
     """Forecast and actual portions of the latest ``days``, forecast from the days before them."""
-    last = history.agg(F.max("order_date").alias("last"))
-    marked = history.crossJoin(F.broadcast(last)).withColumn(
-        "held_out", F.col("order_date") > F.date_sub("last", days))
+    last = history.agg(F.max("order_date")).scalar()
+    marked = history.withColumn("held_out", F.col("order_date") > F.date_sub(last, days))
     actual = marked.filter("held_out").select("order_date", "topping_name", "portions")
     expected = forecast_days(marked.filter("NOT held_out").select("order_date", "topping_name", "portions"), days)
     return (expected.join(actual, ["order_date", "topping_name"], "full")

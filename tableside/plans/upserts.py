@@ -1,26 +1,38 @@
-"""Keyed dimensions kept current by merging batches of raw rows.
-
-Each merge reads the stored state, combines it with the batch using a
-reduction per key that is associative, commutative and idempotent (earliest
-date, greatest row under a total order, summed counts), and stores the
-result as a new version. The merged batch ids are recorded with the
-version, so a replayed batch is skipped and batches merged in any order give
-the same table. Every reduction is an aggregate, so a hot key is combined on
-the mappers before the shuffle.
+"""Keyed tables kept current by merging batches of raw rows.
+
+Each batch is reduced to one row per key and added to the stored table as a part
+of its own, so a small batch writes little and leaves all stored files as they
+are. Reading reduces the parts once more. Every reduction is associative and
+commutative (earliest date, greatest row under a total order, summed counts), so
+batches merged in any order give the same table, and an aggregate, so a hot key
+is combined on the mappers before the shuffle. The merged batch ids are recorded
+with the parts, and a replayed batch is skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableside.functions.parsing import (
     customer_key, null_sentinels, parse_distance, parse_duration, parse_pickup)
 from tableside.plans.cleaning import RUN_COLUMNS, delivery_value_problems
 from tableside.plans.profiles import latest_ratings
-from tableside.sources.store import REBUILT, TableStore
+from tableside.sources.store import REBUILT, TableStore, list_files
+
+
+def all_rows(rows: DataFrame) -> DataFrame:
+    """Reduction of a table without a key."""
+    return rows
+
+
+def current(store: TableStore, name: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Stored table ``name`` with one row per key, None before its first batch."""
+    parts = store.parts(name)
+    rows = store.spark.read.parquet(*parts) if parts else None
+    return combine(rows) if len(parts) > 1 else rows
 
 
 def merge(store: TableStore, name: str, batch: DataFrame,
@@ -30,43 +42,56 @@ def merge(store: TableStore, name: str, batch: DataFrame,
     ``combine`` reduces the union of stored and new rows to one row per key.
     A batch id that was merged before leaves the table unchanged.
     """
-    if store.has_batch(name, batch_id):
-        return store.read(name)
-    current = store.read(name)
-    rows = batch if current is None else current.unionByName(batch)
-    return store.write(name, combine(rows), batches=[batch_id])
+    if batch_id not in store.merged_batches(name):
+        store.append(name, batch, [batch_id], register=combine is all_rows)
+    return current(store, name, combine)
 
 
-def file_ids(rows: DataFrame) -> dict[str, str]:
-    """Path and id of every file behind freshly read ``rows``; a rewritten file gets a new id.
+def file_ids(spark: SparkSession, path: str) -> dict[str, str]:
+    """Path and id of every file of a table; a rewritten file gets a new id.
 
-    The driver lists a table's files to read it, so their number is no burden.
+    Reading a table lists its files in the driver too, so their number is no burden.
     """
-    found = rows.select("_metadata.file_path", "_metadata.file_size",
-                        F.col("_metadata.file_modification_time").cast("double").alias("time")).distinct()
-    return {r.file_path: f"{r.file_path}|{r.file_size}|{r.time}" for r in found.collect()}
+    return {file.path: f"{file.path}|{file.length}|{file.modificationTime.timestamp()}" for file in list_files(spark, path)}
+
+
+def _missing_slices(files: dict[str, str], merged: set[str], slices: int) -> dict[tuple[int, int], list[str]]:
+    """Files that lack each slice (number, of how many); a file begun in slices goes on with as many."""
+    begun: dict[str, set[tuple[int, int]]] = {}
+    for batch in merged:
+        file, _, part = batch.rpartition("#")
+        if file:
+            begun.setdefault(file, set()).add(tuple(map(int, part.split("/"))))
+    missing: dict[tuple[int, int], list[str]] = {}
+    for path, file in files.items():
+        done = begun.get(file, set())
+        of = next(iter(done))[1] if done else slices
+        for part in set() if file in merged else {(i, of) for i in range(of)} - done:
+            missing.setdefault(part, []).append(path)
+    return missing
 
 
 def merge_files(store: TableStore, name: str, files: dict[str, str],
                 read: Callable[[list[str]], DataFrame],
                 reduce_batch: Callable[[DataFrame], DataFrame],
-                combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                combine: Callable[[DataFrame], DataFrame], slices: int = 1) -> DataFrame:
     """Merge the files that stored table ``name`` doesn't hold yet.
 
-    If a file was rewritten since it was merged, its old rows can't be taken
-    out again, and the table is built anew from all files.
+    If a merged file is gone or was rewritten, its old rows can't be taken out
+    again, and the table is built anew from all files. ``slices`` spreads the rows
+    of new files over several batches, for tables too large to merge at once.
     """
     merged = store.merged_batches(name)
-    outdated = {batch.rsplit("|", 2)[0] for batch in merged - set(files.values())}
-    rewritten = not outdated.isdisjoint(files)
-    fresh = [path for path, batch in files.items() if rewritten or batch not in merged]
-    current = None if rewritten else store.read(name)
-    if not fresh and current is not None:
-        return current
-    rows = reduce_batch(read(fresh or list(files)))
-    rows = rows if current is None else current.unionByName(rows)
-    batches = [files[path] for path in fresh]
-    return store.write(name, combine(rows), batches=[*batches, *([REBUILT] if rewritten else [])] or None)
+    if {batch.rpartition("#")[0] or batch for batch in merged} - set(files.values()):
+        store.write(name, reduce_batch(read(list(files))), [*files.values(), REBUILT])
+        return current(store, name, combine)
+    for (part, of), paths in sorted(_missing_slices(files, merged, slices).items()):
+        rows = read(paths)
+        if of > 1:
+            rows = rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(of)) == part)
+        store.append(name, reduce_batch(rows), [files[path] + (f"#{part}/{of}" if of > 1 else "") for path in paths],
+                     register=combine is all_rows)
+    return current(store, name, combine)
 
 
 # --- members -------------------------------------------------------------
@@ -122,7 +147,7 @@ def current_dispatches(state: DataFrame) -> DataFrame:
 
 def upsert_dispatches(store: TableStore, runner_orders: DataFrame, batch_id: str) -> DataFrame:
     """Merge raw dispatch rows; unparsable values of the batch are quarantined."""
-    merge(store, "dispatch_quarantine", delivery_value_problems(runner_orders), lambda rows: rows, batch_id)
+    merge(store, "dispatch_quarantine", delivery_value_problems(runner_orders), all_rows, batch_id)
     state = merge(store, "dispatch_state", dispatch_batch(runner_orders), combine_dispatches,
                   batch_id)
     return current_dispatches(state).select(RUN_COLUMNS)

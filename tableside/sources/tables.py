@@ -90,3 +90,16 @@ class Tables:
         """The cleaned delivery frames derived from these raw tables."""
         from tableside.plans.cleaning import Cleaned
         return Cleaned.from_raw(self)
+
+
+class PinnedTables(Tables):
+    """Tables whose files are listed once, so that all reports built from them read the same state."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, data_dir)
+        self.frames: dict[str, DataFrame] = {}
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.frames:
+            self.frames[name] = super().read(name)
+        return self.frames[name]

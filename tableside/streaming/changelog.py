@@ -2,8 +2,8 @@
 
 Structured Streaming keeps source offsets and operator state in the query's
 checkpoint folder. Each micro-batch's output is written through
-``foreachBatch`` into a new folder of an append-only changelog and then
-recorded, with its epoch id, in the changelog's commit log. A micro-batch
+``foreachBatch`` as a new part of a stored table and recorded, with its epoch
+id, in the table's commit log. A micro-batch
 replayed after a restart finds its epoch already committed and writes
 nothing, so rows are neither lost nor repeated.
 
@@ -14,71 +14,43 @@ update-style outputs keep, per key, the row of the latest epoch.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableside.session import work_dir
+from tableside.sources.store import TableStore
 from tableside.sources.tables import ddl
 
-COMMITS = "_commits"
 FILES_PER_TRIGGER = 500
 # Layout version of stream folders; a changed query gets fresh checkpoints
 # instead of resuming from state it cannot read.
-STREAM_LAYOUT = "v2"
-COMMIT_SCHEMA = "epoch bigint, path string"
+STREAM_LAYOUT = "v3"
+ROWS = "rows"
+# Micro-batches after which their small files are merged.
+PARTS_BEFORE_COMPACTION = 100
 
 
 class Changelog:
-    """Epoch-keyed output folders of one streaming job under ``root``."""
+    """Stored micro-batches of one streaming job under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.schema = schema
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-
-    def committed(self, epoch: int) -> bool:
-        commits = self._commits()
-        return commits is not None and commits.filter(F.col("epoch") == epoch).limit(1).count() > 0
+        self.store = TableStore(spark, root)
 
     def write_epoch(self, df: DataFrame, epoch: int) -> None:
         """``foreachBatch`` handler: store one micro-batch unless already committed."""
-        if self.committed(epoch):
-            return
-        path = f"{self.root}/epoch={epoch}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("_epoch", F.lit(epoch).cast("bigint")).write.parquet(path)
-        (self.spark.createDataFrame([(epoch, path)], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/{COMMITS}"))
+        if str(epoch) not in self.store.merged_batches(ROWS):
+            self.store.append(ROWS, df.withColumn("_epoch", F.lit(epoch).cast("bigint")), [str(epoch)])
 
     def read_all(self) -> DataFrame:
-        """Every row of every committed epoch; none before the first one.
-
-        All epoch folders are read with one glob; rows are kept when their
-        folder is a committed one (a semi-join against the commit log), so
-        folders left by an interrupted attempt are ignored and no list of
-        folders passes through the driver.
-        """
-        commits = self._commits()
-        if commits is None or commits.filter(F.col("path").isNotNull()).limit(1).count() == 0:
+        """Every row of every committed epoch; none before the first one."""
+        rows = self.store.read(ROWS)
+        if rows is None:
             return self.spark.createDataFrame([], self.schema).withColumn("_epoch", F.lit(0).cast("bigint"))
-        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-        # One folder per epoch, should an epoch ever be committed twice.
-        committed = (commits.filter(F.col("path").isNotNull())
-                     .groupBy("epoch").agg(F.min("path").alias("path"))
-                     .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("_folder")))
-        rows = self.spark.read.parquet(f"{self.root}/epoch=*")
-        return (rows.withColumn("_folder", folder)
-                .join(committed, "_folder", "left_semi").drop("_folder"))
+        return rows
 
     def read_latest(self, keys: list[str]) -> DataFrame:
         """Per key, the row written by the latest epoch (for update-mode outputs)."""
@@ -87,6 +59,12 @@ class Changelog:
         return rows.withColumn("_last", latest).filter(F.col("_epoch") == F.col("_last")).drop(
             "_last")
 
+    def compact(self, least_parts: int = PARTS_BEFORE_COMPACTION) -> None:
+        """Merge the files of many micro-batches, and those of their log, into few."""
+        if len(self.store.parts(ROWS)) >= least_parts:
+            self.store.compact(ROWS)
+            self.store.compact_log()
+
 
 def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Checkpoint and changelog folder of ``job`` over ``data_dir``.
@@ -98,6 +76,11 @@ def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/streams/{STREAM_LAYOUT}/{job}/{digest}"
 
 
+def _arriving(data_dir: str, name: str) -> str:
+    """Where a raw table arrives: ``<name>.parquet``, and parts named ``<name>-<part>.parquet``."""
+    return f"{data_dir}/{{{name},{name}-*}}.parquet"
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the raw table ``name`` from ``data_dir`` in file arrival order.
@@ -106,12 +89,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     is taken in micro-batches of at most ``files_per_trigger`` files.
     """
     return (spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{data_dir}/{name}*.parquet"))
+            .parquet(_arriving(data_dir, name)))
 
 
 def read_arrived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of every file of ``name`` that the stream reads."""
-    return spark.read.schema(ddl(name)).parquet(f"{data_dir}/{name}*.parquet")
+    return spark.read.schema(ddl(name)).parquet(_arriving(data_dir, name))
 
 
 def run_to_changelog(stream: DataFrame, folder: str, output_mode: str) -> Changelog:
@@ -124,4 +107,5 @@ def run_to_changelog(stream: DataFrame, folder: str, output_mode: str) -> Change
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    log.compact()
     return log

@@ -9,7 +9,7 @@ DataFrame is the job's current result after all available input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableside.functions.parsing import (
@@ -18,11 +18,11 @@ from tableside.functions.parsing import (
 from tableside.plans.cleaning import (
     RUN_COLUMNS, number_lines, order_line_problems, parsed_order_lines)
 from tableside.plans.loyalty import points_expr
-from tableside.plans.upserts import combine_ratings, rating_batch, upsert_ratings
+from tableside.plans.upserts import combine_ratings, current, rating_batch, upsert_ratings
 from tableside.sources.store import TableStore
 from tableside.sources.tables import read_table
 from tableside.streaming.changelog import (
-    read_arrived, read_stream, run_to_changelog, stream_dir)
+    Changelog, read_arrived, read_stream, run_to_changelog, stream_dir)
 
 # How long the order-line and dispatch streams wait for late rows before
 # join state is dropped (order lines arrive up to three days late).
@@ -40,8 +40,19 @@ def event_time(column: str):
     return F.col(column).cast("timestamp")
 
 
-def _typed_runs(raw: DataFrame) -> DataFrame:
+def _raw_row() -> Column:
+    """Digest of a raw dispatch row; its JSON text tells NULL from empty values."""
+    return F.md5(F.to_json(F.struct(*RUN_COLUMNS))).alias("raw_row")
+
+
+def stored_dispatches(log: Changelog) -> DataFrame:
+    """The typed dispatch rows of a changelog, exact resends of a raw row once."""
+    return log.read_all().dropDuplicates(["raw_row"]).select(RUN_COLUMNS)
+
+
+def _typed_runs(raw: DataFrame, *more: Column) -> DataFrame:
     return raw.select(
+        *more,
         "order_id", "runner_id",
         parse_pickup(null_sentinels(F.col("pickup_time"))).alias("pickup_time"),
         parse_distance(F.col("distance")).alias("distance"),
@@ -180,13 +191,15 @@ def delivery_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     the quarantine) and its typed dispatch rows to changelogs. Line numbers
     depend on every line of an order, late ones included, so they are
     assigned when the stored lines are read; the result equals a full clean.
+    Dispatch rows carry a digest of the raw row, by which readers drop exact
+    resends (:func:`stored_dispatches`), so the stream remembers none.
     """
     folder = stream_dir(spark, "clean_incremental", data_dir)
     raw_lines = read_stream(spark, data_dir, "customer_orders")
     lines_log = run_to_changelog(parsed_order_lines(raw_lines), f"{folder}/lines", "append")
     run_to_changelog(order_line_problems(raw_lines), f"{folder}/quarantine", "append")
     raw_runs = read_stream(spark, data_dir, "runner_orders")
-    run_to_changelog(_typed_runs(raw_runs.dropDuplicates(RUN_COLUMNS)), f"{folder}/runs", "append")
+    run_to_changelog(_typed_runs(raw_runs, _raw_row()), f"{folder}/runs", "append")
     stored = lines_log.read_all()
     return number_lines(stored).select(
         "order_id", "line_no", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
@@ -234,7 +247,7 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     query = (ratings.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = store.read("ratings_current")
+    stored = current(store, "ratings_current", combine_ratings)
     if stored is None:  # no file has arrived yet
         return combine_ratings(rating_batch(read_arrived(spark, data_dir, "customer_ratings")))
     return stored
