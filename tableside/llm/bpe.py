@@ -126,8 +126,8 @@ def tokenize(docs: DataFrame, rank_path: str) -> DataFrame:
             yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(row) for row in ids]})
 
     # One function for both ways, so that a task needs one Python worker.
-    return (docs.drop("token_ids", "decoded").withColumn("round_trip", round_trip("text"))
-            .select("*", "round_trip.*").drop("round_trip"))
+    return (docs.drop("token_ids", "decoded").select(F.struct("*").alias("doc"), round_trip("text").alias("found"))
+            .select("doc.*", "found.*"))
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:

@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(found, columns=["kept", "n_removed", "n_spans"])
 
     return rows.join(spans, ["id", "version"], "left").select(
-        "row.*", cut("text", "spans.start", "spans.windows").alias("cut")).select("*", "cut.*").drop("cut")
+        "row", cut("text", "spans.start", "spans.windows").alias("cut")).select("row.*", "cut.*")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,8 +181,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     total = sum((F.get("hit_features", F.lit(i)) * weight for i, weight in enumerate(model.weights[1:])),
                 F.lit(model.weights[0]))
-    scored = hit_features(docs, model.terms, model.clean).withColumn("score", 1 / (1 + F.exp(-total)))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_AT).cast("int")).drop("hit_features")
+    packed = docs.drop("score", "predicted").select(F.struct("*").alias("doc"), "text")
+    scored = hit_features(packed, model.terms, model.clean).select("doc", (1 / (1 + F.exp(-total))).alias("score"))
+    return scored.select("doc.*", "score", (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"))
 
 
 def fold(folds: int) -> Column:
