@@ -17,14 +17,19 @@ from tableside.llm import bpe, mixing, repeats, simhash, toxicity
 from tableside.session import work_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and the whole row, so that their results don't replace columns of the same name."""
+    return docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("original"))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are predicted to be toxic."""
+    """Drop documents that are predicted to be toxic; null and empty texts stay."""
     model = toxicity.train_on_open_folds(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return toxicity.score_toxicity(_packed(docs), model).where("predicted = 0").select("original.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates; null, empty and blank texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3)
 
 
@@ -35,15 +40,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     characters in texts that were cut. Documents stay even if nothing is left
     of their text.
     """
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(_packed(docs))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.withColumn("text", text).select(
+        *(new.get(name, F.col(f"original.`{name}`")).alias(name) for name in docs.columns))
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample or repeat documents so that sources, languages and topics meet their target weights."""
-    return mixing.repeat_by_weight(mixing.sample_mixture(docs)).select(docs.columns)
+    mixed = mixing.sample_mixture(_packed(docs), keep_text=False)
+    return mixing.repeat_by_weight(mixed).select("original.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
