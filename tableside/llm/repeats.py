@@ -34,9 +34,9 @@ from tableside.session import work_dir
 WINDOW = 100
 GRAM = 32
 BLOCK = 1 << 18
-RUNS_PER_TABLE = 500_000
+RUNS_PER_TABLE = 200_000
 RUNS_PER_SORT = 5_000
-RUNS_PER_PART = 50_000
+RUNS_PER_PART = 10_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 LAST_ID = (1 << 63) - 1
 SPANS = "id long, version long, start long, windows long"
@@ -250,12 +250,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, starts: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        found = [(text.encode(), 0, 0) if start is None else cut_spans(text.encode(), start, count)
+        found = [((text or "").encode(), 0, 0) if start is None else cut_spans(text.encode(), start, count)
                  for text, start, count in zip(texts, starts, windows)]
         return pd.DataFrame(found, columns=["kept", "n_removed", "n_spans"])
 
-    return rows.join(spans, ["id", "version"], "left").select(
-        "row", cut("text", "spans.start", "spans.windows").alias("cut")).select("row.*", "cut.*")
+    return rows.drop("text").join(spans, ["id", "version"], "left").select(
+        "row", cut("row.text", "spans.start", "spans.windows").alias("cut")).select("row.*", "cut.*")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ class HitScorer:
         return opened or any(word in REPORTING for word in words_of(before)[-3:])
 
 
-def hit_features(docs: DataFrame, terms: dict[str, float], clean: list[str]) -> DataFrame:
+def hit_features(docs: DataFrame, terms: dict[str, float], clean: list[str], text: str = "text") -> DataFrame:
     """All columns of ``docs`` with the array ``hit_features`` for their ``text``."""
 
     @F.pandas_udf("array<double>")
@@ -99,7 +99,7 @@ def hit_features(docs: DataFrame, terms: dict[str, float], clean: list[str]) ->
         for texts in batches:
             yield pd.Series([scorer.features(text) for text in texts], dtype=object)
 
-    return docs.withColumn("hit_features", features("text"))
+    return docs.withColumn("hit_features", features(text))
 
 
 def learn_terms(docs: DataFrame, least_share: float = 0.01) -> tuple[dict[str, float], list[str]]:
@@ -181,8 +181,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     total = sum((F.get("hit_features", F.lit(i)) * weight for i, weight in enumerate(model.weights[1:])),
                 F.lit(model.weights[0]))
-    packed = docs.drop("score", "predicted").select(F.struct("*").alias("doc"), "text")
-    scored = hit_features(packed, model.terms, model.clean).select("doc", (1 / (1 + F.exp(-total))).alias("score"))
+    packed = docs.drop("score", "predicted").select(F.struct("*").alias("doc"))
+    scored = hit_features(packed, model.terms, model.clean, "doc.text").select("doc", (1 / (1 + F.exp(-total))).alias("score"))
     return scored.select("doc.*", "score", (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"))
 
 

@@ -26,6 +26,20 @@ def test_names_of_containers_never_hide_the_only_article():
     assert html_text.page_lines('<article>Text<div class="related"><article>Teaser</article></div></article>') == (["Text"], [])
 
 
+def test_optional_tags_custom_elements_and_formulas_keep_the_text():
+    page = "<html><head><title>T</title><meta charset=x><body><article>One <button-group>two</button-group> {0}</article>"
+    assert html_text.page_lines(page.format("<p>a <math><mi>x</mi><mo>+</mo><mn>1</mn></math> b"))[0] == ["One", "two", "a x+1 b"]
+
+
+def test_comments_of_readers_are_left_out():
+    for comments in ('<ol class="comment-list"><li>Me</ol>', '<div id="reader-comments">Me</div>', '<article class="comment">Me</article>',
+                     '<section class="x comments_section">Me</section>'):
+        assert html_text.page_lines(f"<article>Text {comments}<p>End</article>")[0] == ["Text", "End"]
+        assert html_text.page_lines(f"<article>Text</article>{comments}")[0] == ["Text"]
+    assert html_text.page_lines('<article>A<div class="has-comments">B</div></article>')[0] == ["A", "B"]
+    assert html_text.page_lines('<article class="comment">Only</article>')[0] == ["Only"]
+
+
 def test_pages_without_article_lose_shared_lines(spark):
     page = "<body><div>Start</div><p>Own {0}</p><div>Imprint</div></body>"
     rows = [(i, f"http://h{i % 2}.com/{i}", page.format(i)) for i in range(8)]
