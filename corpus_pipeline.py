@@ -18,14 +18,20 @@ from tableside.session import work_dir
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, and the whole row, so that their results don't replace columns of the same name."""
-    return docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("original"))
+    """The columns that operators read, and all but the text once more, so that results don't replace columns of the same name."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", "source", "lang", F.struct(*others).alias("original"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with the present text."""
+    return rows.select(*(F.col("text" if name == "text" else f"original.`{name}`").alias(name) for name in docs.columns))
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are predicted to be toxic; null and empty texts stay."""
     model = toxicity.train_on_open_folds(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(_packed(docs), model).where("predicted = 0").select("original.*")
+    return _unpacked(toxicity.score_toxicity(_packed(docs), model).where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +49,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = repeats.remove_repeats(_packed(docs))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.withColumn("text", text).select(
-        *(new.get(name, F.col(f"original.`{name}`")).alias(name) for name in docs.columns))
+    return _unpacked(cut.withColumn("text", text), docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample or repeat documents so that sources, languages and topics meet their target weights."""
-    mixed = mixing.sample_mixture(_packed(docs), keep_text=False)
-    return mixing.repeat_by_weight(mixed).select("original.*")
+    return _unpacked(mixing.repeat_by_weight(mixing.sample_mixture(_packed(docs))), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
