@@ -27,6 +27,8 @@ from tableside.llm.perfect_hash import PerfectHash
 # The split pattern that belongs to the vocabulary's rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Texts whose ids and decoded bytes are in memory at once.
+ROWS = 500
 MEMO_TOKENS = 100_000
 MEMO_LENGTH = 64
 
@@ -122,8 +124,9 @@ def tokenize(docs: DataFrame, rank_path: str) -> DataFrame:
     def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(rank_file)
         for texts in batches:
-            ids = [codec.encode(text or "") for text in texts]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(row) for row in ids]})
+            for start in range(0, len(texts), ROWS):
+                ids = [codec.encode(text or "") for text in texts[start:start + ROWS]]
+                yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(row) for row in ids]})
 
     # One function for both ways, so that a task needs one Python worker.
     return (docs.drop("token_ids", "decoded").select(F.struct("*").alias("doc"), round_trip("text").alias("found"))
