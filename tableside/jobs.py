@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableside.plans import (
     approx, cleaning, comments, delivery, forecast, ingredients, itemsets, kpis, loyalty, models, offers, orders,
-    pricing, profiles, retention, segments, staffing, upserts, validation)
+    pricing, profiles, retention, segments, staffing, star_schema, upserts, validation)
 from tableside.sources import ingest
 from tableside.sources.store import TableStore, list_files
 from tableside.plans.cleaning import Cleaned
@@ -555,6 +555,14 @@ def delivery_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _store(spark, "delivery_clean"), buckets)
 
 
+def delivery_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivery service's facts and dimensions in the namespace ``delivery_star``; return the facts."""
+    t = PinnedTables(spark, data_dir)
+    tables = star_schema.star_schema(t.cleaned.order_lines, t.cleaned.runs, t.pizza_names, t.runners,
+                                     int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _store(spark, "delivery_star").write_together(tables, star_schema.check_keys)["facts"]
+
+
 # Stored tables behind each upsert: how a batch is reduced, and how its rows are combined with stored ones.
 UPSERTS = {
     "members_upsert": ("members", {"members_dim": (upserts.member_batch, upserts.combine_members)}),
