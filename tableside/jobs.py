@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableside.plans import (
     approx, cleaning, comments, delivery, forecast, ingredients, itemsets, kpis, loyalty, models, offers, orders,
-    pricing, profiles, retention, segments, staffing, star_schema, upserts, validation)
+    pricing, profiles, retention, returns, segments, staffing, star_schema, upserts, validation)
 from tableside.sources import ingest
 from tableside.sources.store import TableStore, list_files
 from tableside.plans.cleaning import Cleaned
@@ -677,3 +677,17 @@ def low_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cancellation_risk_model(_order_features(spark, data_dir))
+
+
+def customer_return_model(spark: SparkSession, data_dir: str, days: int = returns.DAYS) -> DataFrame:
+    """Chance that each delivery customer orders again within ``days`` after the latest order of all.
+
+    How well it foretold the latest ``days``, which it didn't learn from, is stored as
+    ``delivery.return_quality``.
+    """
+    store = _store(spark, "delivery")
+    activity = returns.period_activity(Tables(spark, data_dir).customer_orders, days)
+    scored = store.write("return_scores", returns.score_returns(
+        store.write("return_examples", returns.examples(activity, days))))
+    store.write("return_quality", returns.return_quality(scored))
+    return scored.filter("period = 0").select("customer_id", "last_order", "probability")
