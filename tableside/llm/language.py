@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -166,18 +166,34 @@ class LanguageScorer:
         return names, chances
 
 
-def train_language_model(docs: DataFrame, pieces: dict[str, int], sample_rows: int = 2_000) -> LanguageModel:
-    """Fit on at most ``sample_rows`` documents with a ``lang``, chosen by a hash of their id.
+def sample_per_language(docs: DataFrame, rows_per_language: int) -> tuple[DataFrame, dict[str, int]]:
+    """At most ``rows_per_language`` documents of every ``lang``, by a hash of their id, and the size of each language.
 
-    Only words and counts of these documents reach the driver.
+    A share by hash leaves about twice the rows wanted, so that no task has to
+    order a whole language.
     """
     known = docs.where("lang is not null and doc_id is not null")
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = known.join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return known.limit(0), sizes
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    bounds = known.sparkSession.createDataFrame(
+        [(lang, int(min(1, 2 * rows_per_language / size) * (1 << 40))) for lang, size in sizes.items()], "lang string, bound long")
+    likely = known.join(F.broadcast(bounds), "lang").withColumn("draw", draw).where("draw < bound")
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id", "text")
+    return likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language), sizes
+
+
+def train_language_model(docs: DataFrame, pieces: dict[str, int], rows_per_language: int = 500) -> LanguageModel:
+    """Fit on at most ``rows_per_language`` documents of every language, however rare it is.
+
+    Only words and counts of these documents reach the driver. How common each
+    language is counts over all documents.
+    """
+    sample, sizes = sample_per_language(docs.select("doc_id", "lang", "text"), rows_per_language)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST_WORD}}}"), F.lit(0)))
     counts = sample.select("lang", word.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas()
-    texts = {row["lang"]: row["count"] for row in sample.groupBy("lang").count().collect()}
-    return fit_language_model(counts, {lang: n / sum(texts.values()) for lang, n in texts.items()}, pieces)
+    return fit_language_model(counts, {lang: n / sum(sizes.values()) for lang, n in sizes.items()}, pieces)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -213,6 +213,20 @@ def test_quoted_terms_count_as_quoted():
     assert abuse[0] > 0 == abuse[1] and quoted[1] > 0 == quoted[0]
 
 
+def test_a_rare_language_is_learned_and_predicted(spark):
+    # Made-up sentences: one document in 2,000 is Finnish, and the others alone would fill the sample.
+    pieces = language.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY))
+    english, finnish = "the ship left the harbour early in the morning", "laiva lähti satamasta varhain aamulla"
+    rows = spark.range(4_000).selectExpr(
+        "id as doc_id", f"if(id % 2000 = 7, '{finnish}', concat('{english} ', id)) as text", "if(id % 2000 = 7, 'fi', 'en') as lang")
+    sample, sizes = language.sample_per_language(rows, 20)
+    assert sizes == {"en": 3998, "fi": 2}
+    assert {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()} == {"en": 20, "fi": 2}
+    model = language.train_language_model(rows, pieces, 20)
+    new = spark.createDataFrame([(1, "varhain aamulla satamasta"), (2, "early in the harbour")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.predict_language(new, model).collect()} == {1: "fi", 2: "en"}
+
+
 def test_language_on_held_out_rows(spark):
     pieces = language.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY))
     vocabularies = {"en": "the water under this old bridge was cold and dark".split(),
