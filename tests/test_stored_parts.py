@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +47,11 @@ def test_a_small_batch_leaves_stored_files_unchanged(spark, tmp_path):
     assert before < set(list_files(spark, *store.parts("members_dim")))
 
 
-def test_compaction_changes_no_row(spark, odd):
+def test_compaction_changes_no_row(spark, odd, tmp_path):
+    # Stored tables belong to a data folder and outlive the session, so this test needs one of its own.
+    for name in ("members", "customer_ratings", "runner_orders"):
+        shutil.copy(f"{odd}/{name}.parquet", tmp_path)
+    odd = str(tmp_path)
     expected = {"members_upsert": rows(upserts.member_batch(Tables(spark, odd).members)),
                 "ratings_upsert": rows(upserts.rating_batch(Tables(spark, odd).customer_ratings)),
                 "runner_orders_upsert": rows(upserts.current_dispatches(upserts.dispatch_batch(Tables(spark, odd).runner_orders)))}
