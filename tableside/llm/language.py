@@ -12,6 +12,7 @@ pair for all words and languages.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -23,12 +24,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger(__name__)
 VOCABULARY = "piece_bpe_32k.model"
 LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
 LONGEST_WORD = 20  # longer runs of letters are cut here; all parts count
 LONGEST_PIECE = 12
-ROUNDS = 4
+#: Learning ends once no language moves more than this share of its probability between pieces.
+LEAST_CHANGE = 0.005
+ROUNDS = 100
 SMOOTHING = 0.1
 KNOWN_WORDS = 500_000
 BATCH = 8_192
@@ -115,7 +119,10 @@ def expected_counts(rows: np.ndarray, lengths: np.ndarray, counts: np.ndarray, c
 
 
 def fit_language_model(counts: pd.DataFrame, priors: dict[str, float], pieces: dict[str, int]) -> LanguageModel:
-    """Learn piece probabilities from ``lang``, ``word`` and ``n``, by expectation maximisation."""
+    """Learn piece probabilities from ``lang``, ``word`` and ``n``, by expectation maximisation.
+
+    Ends once the probabilities hardly change, and logs if that takes over ``ROUNDS`` rounds.
+    """
     languages = sorted(priors)
     table = counts.pivot_table("n", "word", "lang", "sum", fill_value=0).reindex(columns=languages, fill_value=0)
     rows = lattice(list(table.index), pieces)
@@ -123,12 +130,17 @@ def fit_language_model(counts: pd.DataFrame, priors: dict[str, float], pieces: d
     seen = table.to_numpy(float)
     chances = np.full((max(pieces.values(), default=1) + 1, len(languages)), 1 / (len(pieces) + 1))
     for _ in range(ROUNDS):
+        before = chances
         chances[0] = 0
         parts = (slice(i, i + BATCH) for i in range(0, len(rows), BATCH))
         chances = sum((expected_counts(rows[part], lengths[part], seen[part], chances) for part in parts),
                       np.full_like(chances, SMOOTHING))
         chances[0] = 0
         chances /= chances.sum(axis=0)
+        if np.abs(chances - before).sum(axis=0).max(initial=0) <= 2 * LEAST_CHANGE:
+            break
+    else:
+        LOG.warning("Piece probabilities still change after %s rounds", ROUNDS)
     return LanguageModel(pieces, languages, chances, np.log([priors[language] for language in languages]))
 
 

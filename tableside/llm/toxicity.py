@@ -73,7 +73,8 @@ class HitScorer:
         self.hits.update((word, found) for word in new - self.clean if (found := self.lexicon.find(word)))
         words &= self.hits.keys()
         last = -WINDOW_CHARS
-        for match in WORD.finditer(text.lower()) if words else ():
+        text = text.lower() if words else ""  # can be longer than the text as written, so all positions refer to it
+        for match in WORD.finditer(text):
             if match[0] in words:
                 term, distance = self.hits[match[0]]
                 weight = self.terms[term] - distance * LEAST_WEIGHT

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -211,6 +212,8 @@ def test_quoted_terms_count_as_quoted():
     scorer = toxicity.HitScorer({"rottenish": 5.0}, [])
     abuse, quoted = scorer.features("you rottenish thing"), scorer.features('they read "a rottenish day" aloud')
     assert abuse[0] > 0 == abuse[1] and quoted[1] > 0 == quoted[0]
+    grown = scorer.features("İ" * 70 + ' they read "a rottenish day" aloud')  # each İ takes two characters in lower case
+    assert grown[1] > 0 == grown[0]
 
 
 def test_a_rare_language_is_learned_and_predicted(spark):
@@ -243,6 +246,19 @@ def test_language_on_held_out_rows(spark):
     assert {r["lang_pred"] for r in language.predict_language(docs, empty).collect()} == {"und"}
 
 
+def test_learning_pieces_ends_once_they_hardly_change(monkeypatch, caplog):
+    pieces = {"▁": 2, "▁a": 3, "a": 4, "ab": 5, "b": 6}
+    counts = pd.DataFrame({"lang": ["x", "x", "y"], "word": ["ab", "b", "ba"], "n": [5, 2, 3]})
+    fitted = language.fit_language_model(counts, {"x": 0.5, "y": 0.5}, pieces)
+    assert not caplog.records
+    monkeypatch.setattr(language, "LEAST_CHANGE", 1e-9)
+    exact = language.fit_language_model(counts, {"x": 0.5, "y": 0.5}, pieces)
+    assert np.allclose(fitted.chances, exact.chances, atol=0.05)
+    monkeypatch.setattr(language, "ROUNDS", 1)
+    language.fit_language_model(counts, {"x": 0.5, "y": 0.5}, pieces)
+    assert "still change after 1 rounds" in caplog.text
+
+
 def test_forward_sums_all_segmentations():
     pieces = {"▁": 2, "▁a": 3, "a": 4, "ab": 5, "b": 6}
     chances = np.array([[0.0], [0.1], [0.2], [0.3], [0.05], [0.15], [0.2]])
