@@ -99,13 +99,17 @@ def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def close_pairs(prints: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of distinct 64-bit values in ``print`` that differ in one or two bits."""
+    """Pairs ``a < b`` of distinct 64-bit values in ``print`` that differ in one or two bits.
+
+    Spark takes the 33 keys of a value for one row when it estimates sizes, so
+    the hint keeps it from sending all keys through the driver.
+    """
     upper = F.shiftrightunsigned("print", 32)
     deleted = [F.lit(bit << 32).bitwiseOR(upper.bitwiseAND(~(1 << bit) & 0xFFFFFFFF)) for bit in range(32)]
     lower = F.lit(32 << 32).bitwiseOR(F.col("print").bitwiseAND(0xFFFFFFFF))
     keyed = prints.select("print", F.explode(F.array(*deleted, lower)).alias("key"))
     a, b = (keyed.select("key", F.col("print").alias(name)) for name in "ab")
-    return a.join(b, "key").where("""
+    return a.join(b.hint("merge"), "key").where("""
         a < b and bit_count(a ^ b) <= 2
         and case bit_count(shiftrightunsigned(a ^ b, 32))
             when 0 then key >> 32 = 0

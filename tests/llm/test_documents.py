@@ -87,6 +87,12 @@ def test_simhash_groups_match_all_pairs(spark, odd_rows):
     assert by_id[None]["component_id"] == 2 and by_id[32]["fingerprint"] == "0" * 16 and roots[32] == 31
 
 
+def test_simhash_keys_are_not_sent_through_the_driver(spark):
+    pairs = simhash.close_pairs(spark.range(1000).withColumnRenamed("id", "print"))
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_bits_are_majorities():
     text = "One two\tTHREE  four two"
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("one two three", "two three four", "three four two")]
