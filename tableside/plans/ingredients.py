@@ -1,9 +1,8 @@
 """Ingredient reports: standard recipes, popular modifiers, labels and usage.
 
 Topping ids are mapped to names by joining the (small, size-checked)
-``pizza_toppings`` dimension. Per-line strings are folded with an ordered
-``array_sort`` over ``collect_list``; the lines arrive already clustered by
-order, so the fold needs no further shuffle.
+``pizza_toppings`` dimension. Texts of a whole line are built within its row
+from a map of topping names, so they need no shuffle.
 """
 
 from __future__ import annotations
@@ -117,50 +116,43 @@ def recipe_arrays(recipes: DataFrame) -> DataFrame:
         F.array_distinct(F.collect_list("topping")).alias("recipe"))
 
 
-def line_portions(lines: DataFrame, recipes: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per (line, topping) with its portion count (at least 1).
+def _pizzas_with_names(names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """One row per pizza name with ``known``, a map from topping ids to their names.
 
-    Portions = 1 if the topping is in the recipe and not excluded, plus the
-    number of times it is listed as an extra. With ``keep_empty`` a line
-    without any topping keeps one row with a NULL topping and 0 portions.
+    Lists of toppings can then be named within a line's row, without splitting
+    it into rows per topping. ``copies`` counts repeated rows of a pizza name.
     """
-    with_recipe = lines.join(recipe_arrays(recipes), "pizza_id", "left")
-    kept = F.array_except(F.coalesce(F.col("recipe"), F.array().cast("array<bigint>")),
-                          F.col("exclusions"))
-    explode = F.explode_outer if keep_empty else F.explode
-    return (with_recipe.withColumn("_all", F.concat(kept, F.col("extras")))
-            .withColumn("topping", explode(F.array_distinct("_all")))
-            .withColumn("portions", F.size(F.filter("_all", lambda t: t == F.col("topping"))))
-            .drop("_all", "recipe"))
+    known = (toppings.filter("topping_id IS NOT NULL").groupBy("topping_id")
+             .agg(F.array_sort(F.collect_list("topping_name")).alias("names"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "names")))).scalar())
+    return names.groupBy("pizza_id", "pizza_name").agg(
+        F.count(F.lit(1)).cast("int").alias("copies")).withColumn("known", known)
 
 
-def _fold_known(name: Column, order: Column, shown: Column) -> Column:
-    """``', '``-joined ``shown`` of rows with a known ``name``, ordered by ``order``."""
-    entries = F.collect_list(F.when(name.isNotNull(),
-                                    F.struct(order.alias("o"), shown.alias("s"))))
-    return F.array_join(F.transform(F.array_sort(entries), lambda x: x["s"]), ", ")
+def _known_names(topping: Column) -> Column:
+    return F.coalesce(F.try_element_at("known", topping), F.array().cast("array<string>"))
 
 
 def order_detail(lines: DataFrame, recipes: DataFrame, names: DataFrame,
                  toppings: DataFrame) -> DataFrame:
     """Ingredient list per line: ``'Name: 2xA, B'`` ordered by bare topping name.
 
-    One pass: lines are exploded into their toppings (a line without any
-    keeps one empty row), names are looked up in the broadcast topping
-    table, and the list is folded per line. The lines arrive clustered by
-    order from the line numbering, so the fold adds no shuffle.
+    A topping has one portion if it is in the recipe and not excluded, and one
+    for each time it is listed as an extra.
     """
-    keyed = lines.join(names, "pizza_id")
-    portions = (line_portions(keyed, recipes, keep_empty=True)
-                .join(toppings, F.col("topping") == F.col("topping_id"), "left"))
-    shown = F.when(F.col("portions") >= 2,
-                   F.concat(F.col("portions").cast("string"), F.lit("x"), F.col("topping_name"))
-                   ).otherwise(F.col("topping_name"))
-    folded = portions.groupBy("order_id", "line_no", "pizza_name").agg(
-        _fold_known(F.col("topping_name"), F.col("topping_name"), shown).alias("_list"))
-    return folded.select("order_id", "line_no",
-                         F.concat(F.col("pizza_name"), F.lit(": "), F.col("_list"))
-                         .alias("order_detail"))
+    pizzas = _pizzas_with_names(names, toppings).join(recipe_arrays(recipes), "pizza_id", "left")
+    kept = F.array_except(F.coalesce("recipe", F.array().cast("array<bigint>")), "exclusions")
+    portions = lines.join(pizzas, "pizza_id").select(
+        "order_id", "line_no", "pizza_name", "copies", "known", F.concat(kept, "extras").alias("all"))
+
+    def entries(topping: Column) -> Column:
+        count = F.size(F.filter("all", lambda other: other == topping))
+        times = F.when(count >= 2, F.concat(count.cast("string"), F.lit("x"))).otherwise(F.lit(""))
+        return F.transform(_known_names(topping), lambda name: F.struct(name.alias("n"), F.concat(times, name).alias("s")))
+
+    shown = F.flatten(F.array_repeat(F.flatten(F.transform(F.array_distinct("all"), entries)), F.col("copies")))
+    listed = F.array_join(F.transform(F.array_sort(shown), lambda entry: entry["s"]), ", ")
+    return portions.select("order_id", "line_no", F.concat("pizza_name", F.lit(": "), listed).alias("order_detail"))
 
 
 def named_portions(lines: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -180,41 +172,17 @@ def usage(lines: DataFrame, recipes: DataFrame, names: DataFrame, toppings: Data
             .orderBy(F.desc("total_quantity"), F.asc("topping_name")))
 
 
-def _tagged(column: str, kind: int) -> Column:
-    """Distinct ids of a list as (kind, first position, id) structs."""
-    return F.transform(F.array_distinct(column),
-                       lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("pos"),
-                                             x.alias("tid")))
-
-
 def order_label(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Readable label per line: ``'Name - Exclude a, b - Extra c'``.
+    """Readable label per line: ``'Name - Exclude a, b - Extra c'``, each topping once, in written order."""
 
-    Excluded and extra ids are tagged with their kind and first position,
-    exploded together (a line without modifiers keeps one empty row), named
-    through the broadcast topping table and folded back per line in one
-    aggregation.
-    """
-    keyed = lines.join(names, "pizza_id")
-    items = (keyed.select("order_id", "line_no", "pizza_id", "pizza_name",
-                          F.explode_outer(F.concat(_tagged("exclusions", 0),
-                                                   _tagged("extras", 1))).alias("_m"))
-             .join(toppings, F.col("_m.tid") == F.col("topping_id"), "left"))
-    known = F.col("topping_name").isNotNull()
-
-    def names_of(kind: int) -> Column:
-        return _fold_known(F.when(known & (F.col("_m.kind") == kind), F.col("topping_name")),
-                           F.col("_m.pos"), F.col("topping_name"))
-
-    folded = items.groupBy("order_id", "line_no", "pizza_id", "pizza_name").agg(
-        names_of(0).alias("_excluded"), names_of(1).alias("_extra"))
-
-    def part(label: str, col: str) -> Column:
-        return F.when(F.col(col) != "", F.concat(F.lit(label), F.col(col)))
-
-    return folded.select("order_id", "line_no", "pizza_id",
-                         F.concat_ws("", "pizza_name", part(" - Exclude ", "_excluded"),
-                                     part(" - Extra ", "_extra")).alias("order_item"))
+    def part(label: str, ids: str) -> Column:
+        named = F.array_join(F.flatten(F.transform(F.array_distinct(ids), lambda topping: F.array_sort(
+            F.flatten(F.array_repeat(_known_names(topping), F.col("copies")))))), ", ")
+        return F.when(named != "", F.concat(F.lit(label), named))
+
+    return lines.join(_pizzas_with_names(names, toppings), "pizza_id").select(
+        "order_id", "line_no", "pizza_id",
+        F.concat_ws("", "pizza_name", part(" - Exclude ", "exclusions"), part(" - Extra ", "extras")).alias("order_item"))
 
 
 # Reference SQL (DuckDB dialect) of each report, built on the cleaned frames.

@@ -27,3 +27,17 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql, ordered):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_texts_of_lines_are_built_within_their_rows(spark):
+    lines = spark.createDataFrame([(1, 1, 7, [2], [3, 3, 9]), (1, 2, 8, [], [])],
+                                  "order_id long, line_no int, pizza_id long, exclusions array<long>, extras array<long>")
+    recipes = spark.createDataFrame([(7, 1), (7, 2), (7, 3)], "pizza_id long, topping long")
+    names = spark.createDataFrame([(7, "Round"), (8, "Bare")], "pizza_id long, pizza_name string")
+    toppings = spark.createDataFrame([(1, "Olive"), (2, "Onion"), (3, "Feta")], "topping_id long, topping_name string")
+    detail = ingredients.order_detail(lines, recipes, names, toppings)
+    label = ingredients.order_label(lines, names, toppings)
+    assert {r["order_detail"] for r in detail.collect()} == {"Round: 3xFeta, Olive", "Bare: "}
+    assert {r["order_item"] for r in label.collect()} == {"Round - Exclude Onion - Extra Feta", "Bare"}
+    for result in (detail, label):
+        assert "Generate" not in result._jdf.queryExecution().optimizedPlan().toString()
