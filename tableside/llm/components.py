@@ -3,7 +3,8 @@
 Alternating large-star and small-star steps (Kiveris et al., 2014) hang every
 node onto the smallest node of its component in a logarithmic number of
 rounds. No step gathers a component in one place: each is one minimum per
-node, combined before the shuffle, and one join.
+node, combined before the shuffle, and one join by sorting, which sends nothing
+through the driver.
 """
 
 from __future__ import annotations
@@ -40,13 +41,13 @@ def _large_star(stars: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
     least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
-    return (both.join(least, "node").where("root > node")
+    return (both.join(least.hint("merge"), "node").where("root > node")
             .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = stars.groupBy("node").agg(F.min("root").alias("least"))
-    moved = (stars.join(least, "node").where("root <> least")
+    moved = (stars.join(least.hint("merge"), "node").where("root <> least")
              .select(F.col("root").alias("node"), F.col("least").alias("root")))
     return moved.unionByName(least.withColumnRenamed("least", "root")).distinct()

@@ -77,11 +77,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     kept = (_grouped(docs, shingle_words).groupBy("root").agg(F.min(F.struct(place, "version")).alias("first"))
             .select("first.*"))
     return (docs.select(F.struct("*").alias("row"), place, F.xxhash64("text").alias("version"))
-            .join(kept, ["place", "version"], "left_semi").dropDuplicates(["place", "version"]).select("row.*"))
+            .join(kept.hint("merge"), ["place", "version"], "left_semi").dropDuplicates(["place", "version"]).select("row.*"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Every document's ``print``, ``version`` (a hash of its text), ``component_id`` and group, named by ``root``."""
+    """Every document's ``print``, ``version`` (a hash of its text), ``component_id`` and group, named by ``root``.
+
+    Tables that grow with the documents are joined by sorting. Broadcasts would
+    gather several of them in the driver at once.
+    """
     work_dir(docs.sparkSession)
 
     @F.pandas_udf("long")
@@ -92,10 +96,11 @@ def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
     prints = docs.select("doc_id", F.xxhash64("text").alias("version"), fingerprint("text").alias("print")).checkpoint()
     classes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(close_pairs(classes.select("print")))
-    classes = classes.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
+    classes = classes.join(roots.withColumnRenamed("node", "print").hint("merge"), "print", "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
     firsts = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(classes.join(firsts, "root").select("print", "root", "component_id"), "print")
+    named = classes.join(firsts.hint("merge"), "root").select("print", "root", "component_id")
+    return prints.join(named.hint("merge"), "print")
 
 
 def close_pairs(prints: DataFrame) -> DataFrame:

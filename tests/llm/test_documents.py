@@ -93,6 +93,12 @@ def test_simhash_keys_are_not_sent_through_the_driver(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_near_duplicate_joins_send_no_table_through_the_driver(spark, odd_rows):
+    for found in (simhash.drop_near_duplicates(documents(spark, odd_rows)), simhash.near_duplicate_groups(documents(spark, odd_rows))):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_bits_are_majorities():
     text = "One two\tTHREE  four two"
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("one two three", "two three four", "three four two")]
