@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tableside.functions import parsing
+from tableside.operators import relational
 from tableside.operators.relational import (
     dense_serial_id, not_in_join, pick_per_group, top_per_group_with_ties)
-from tableside.plans.cleaning import clean_recipes, modifier_rows, parsed_order_lines
+from tableside.plans.cleaning import Cleaned, clean_recipes, modifier_rows, parsed_order_lines
 
 
 def test_not_in_is_null_aware(spark):
@@ -102,3 +103,23 @@ def test_customer_key_ignores_case_and_trailing_spaces(spark):
     df = spark.createDataFrame([("c000012345 ",), ("C000012345",), (" C1",)], "c string")
     got = [r.k for r in df.select(parsing.customer_key(F.col("c")).alias("k")).collect()]
     assert got == ["C000012345", "C000012345", " C1"]
+
+
+def _small_orders(spark) -> Cleaned:
+    """Made-up orders 0 to 99 with two lines each; every fourth order was cancelled."""
+    lines = spark.range(200).selectExpr("id % 100 as order_id", "id % 7 as customer_id", "1L as pizza_id", "'2, 3' as exclusions",
+                                        "cast(null as string) as extras", "timestamp_ntz'2021-01-01 10:00:00' as order_time")
+    runs = spark.range(100).selectExpr("id as order_id", "1L as runner_id", "'2021-01-01 10:30:00' as pickup_time", "'5km' as distance",
+                                       "'9 minutes' as duration", "if(id % 4 = 0, 'Customer', null) as cancellation")
+    return Cleaned(lines, runs, spark.createDataFrame([], "pizza_id long, toppings string"), 8)
+
+
+def _tasks_used(rows) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+def test_delivered_lines_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
+    lines = _small_orders(spark).delivered_lines
+    assert _tasks_used(lines) > 5
+    assert sorted(r["order_id"] for r in lines.collect()) == sorted(2 * [i for i in range(100) if i % 4])
