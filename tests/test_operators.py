@@ -11,6 +11,7 @@ from tableside.functions import parsing
 from tableside.operators import relational
 from tableside.operators.relational import (
     dense_serial_id, not_in_join, pick_per_group, top_per_group_with_ties)
+from tableside.plans import orders
 from tableside.plans.cleaning import Cleaned, clean_recipes, modifier_rows, parsed_order_lines
 
 
@@ -123,3 +124,9 @@ def test_delivered_lines_are_spread_by_their_number(spark, monkeypatch):
     lines = _small_orders(spark).delivered_lines
     assert _tasks_used(lines) > 5
     assert sorted(r["order_id"] for r in lines.collect()) == sorted(2 * [i for i in range(100) if i % 4])
+
+
+def test_modifier_rows_and_dispatches_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
+    rows = orders.delivered_rows(*_small_orders(spark).mods_and_runs)
+    assert _tasks_used(rows) > 5 and rows.count() == 300
