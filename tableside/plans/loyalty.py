@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableside.functions.parsing import customer_key
-from tableside.operators.relational import pick_per_group, top_per_group_with_ties
+from tableside.operators.relational import pick_per_group, spread_by_key, top_per_group_with_ties
 
 K = "customer"
 
@@ -241,13 +241,16 @@ def top_customers(purchases: DataFrame, menu: DataFrame, k: int = 10) -> DataFra
         F.col(K).alias("customer_id"), "visits", "items", "spend")
 
 
-def customer_360(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """One profile row per customer key found in purchases or members."""
+def customer_360(purchases: DataFrame, menu: DataFrame, members: DataFrame, tasks: int = 1) -> DataFrame:
+    """One profile row per customer key found in purchases or members.
+
+    Customers are dealt to so many ``tasks``, if more than one.
+    """
     joins = (members.groupBy(customer_key(F.col("customer_id")).alias(K))
              .agg(F.min("join_date").alias("join_date")))
-    rows = (counted_purchases(purchases)
-            .join(menu.select("product_id", "product_name", "price",
-                              F.lit(True).alias("_on_menu")), "product_id", "left")
+    rows = (spread_by_key(counted_purchases(purchases)
+                          .join(menu.select("product_id", "product_name", "price",
+                                            F.lit(True).alias("_on_menu")), "product_id", "left"), K, tasks)
             .join(joins, K, "left"))
     on_menu = F.col("_on_menu").isNotNull()
 

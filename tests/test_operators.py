@@ -11,7 +11,7 @@ from tableside.functions import parsing
 from tableside.operators import relational
 from tableside.operators.relational import (
     dense_serial_id, not_in_join, pick_per_group, top_per_group_with_ties)
-from tableside.plans import orders
+from tableside.plans import loyalty, orders
 from tableside.plans.cleaning import Cleaned, clean_recipes, modifier_rows, parsed_order_lines
 
 
@@ -130,3 +130,13 @@ def test_modifier_rows_and_dispatches_are_spread_by_their_number(spark, monkeypa
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
     rows = orders.delivered_rows(*_small_orders(spark).mods_and_runs)
     assert _tasks_used(rows) > 5 and rows.count() == 300
+
+
+def test_customer_profiles_are_the_same_in_any_number_of_tasks(spark):
+    purchases = spark.range(300).selectExpr("concat('C', id % 40) as customer_id", "date_add(date'2021-01-01', cast(id % 9 as int)) as order_date",
+                                            "id % 3 as product_id")
+    menu = spark.createDataFrame([(0, "Soup", 4), (1, "Stew", 9)], "product_id long, product_name string, price int")
+    members = spark.sql("select 'C1' as customer_id, date'2021-01-03' as join_date")
+    spread = loyalty.customer_360(purchases, menu, members, 6)
+    assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
+    assert sorted(spread.collect()) == sorted(loyalty.customer_360(purchases, menu, members).collect())
