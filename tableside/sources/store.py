@@ -125,15 +125,17 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def write_together(self, tables: dict[str, DataFrame],
-                       check: Callable[[dict[str, DataFrame]], None] = lambda stored: None) -> dict[str, DataFrame]:
+                       check: Callable[[dict[str, DataFrame]], None] = lambda stored: None,
+                       batch: str | None = None) -> dict[str, DataFrame]:
         """Replace several tables in one commit, so that readers never see new and old ones side by side.
 
         ``check`` gets the written tables before that; if it raises, the earlier ones stay current.
+        ``batch`` records the latest input batch that the new state includes.
         """
         written = {name: self._write_part(name, df) for name, df in tables.items()}
         stored = {name: self.spark.read.parquet(path) for name, (path, _) in written.items()}
         check(stored)
-        self._commit([(name, path, stamp, None, False) for name, (path, stamp) in written.items()])
+        self._commit([(name, path, stamp, batch, False) for name, (path, stamp) in written.items()])
         for name, (path, _) in written.items():
             self._register(name, [path])
         return stored

@@ -14,6 +14,7 @@ update-style outputs keep, per key, the row of the latest epoch.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tableside.sources.tables import ddl
 FILES_PER_TRIGGER = 500
 # Layout version of stream folders; a changed query gets fresh checkpoints
 # instead of resuming from state it cannot read.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 ROWS = "rows"
 # Micro-batches after which their small files are merged.
 PARTS_BEFORE_COMPACTION = 100
@@ -97,15 +98,20 @@ def read_arrived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(name)).parquet(_arriving(data_dir, name))
 
 
-def run_to_changelog(stream: DataFrame, folder: str, output_mode: str) -> Changelog:
-    """Run ``stream`` over all available input and store its micro-batches."""
-    spark = stream.sparkSession
-    log = Changelog(spark, f"{folder}/out", stream.schema)
+def run_batches(stream: DataFrame, folder: str, output_mode: str,
+                handle: Callable[[DataFrame, int], None]) -> None:
+    """Pass all available input of ``stream`` to ``handle`` in micro-batches."""
     query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(log.write_epoch)
+             .foreachBatch(handle)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+
+
+def run_to_changelog(stream: DataFrame, folder: str, output_mode: str) -> Changelog:
+    """Run ``stream`` over all available input and store its micro-batches."""
+    log = Changelog(stream.sparkSession, f"{folder}/out", stream.schema)
+    run_batches(stream, folder, output_mode, log.write_epoch)
     log.compact()
     return log

@@ -22,10 +22,10 @@ from tableside.plans.upserts import combine_ratings, current, rating_batch, upse
 from tableside.sources.store import TableStore
 from tableside.sources.tables import read_table
 from tableside.streaming.changelog import (
-    Changelog, read_arrived, read_stream, run_to_changelog, stream_dir)
+    Changelog, read_arrived, read_stream, run_batches, run_to_changelog, stream_dir)
 
 # How long the order-line and dispatch streams wait for late rows before
-# join state is dropped (order lines arrive up to three days late).
+# rows without a match are dropped (order lines arrive up to three days late).
 LINE_LATENESS = "4 days"
 DISPATCH_LATENESS = "4 days"
 # Longest time from order to pickup that the dispatch join matches.
@@ -130,58 +130,72 @@ def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read_latest(["customers"]).select("customers", "total_points")
 
 
-def _line_key() -> list[str]:
-    return ["order_id", "pizza_id", "_exclusions_text", "_extras_text", "customer_id",
-            "order_time"]
+def _within_hours(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Order times joined to the dispatch rows of their order picked up in time."""
+    latest = F.col("order_time") + F.expr(f"INTERVAL {JOIN_HOURS} HOURS")
+    return lines.join(runs, "order_id").filter(F.col("pickup_time").between(F.col("order_time"), latest))
+
+
+def _passed(lines: DataFrame, runs: DataFrame, line_lateness: str, dispatch_lateness: str) -> Column | None:
+    """The time that no later row lies before, None until both streams have rows.
+
+    Both are taken to have advanced as far as the one further behind.
+    """
+    ordered = lines.agg(F.max("order_time") - F.expr(f"INTERVAL {line_lateness}")).first()[0]
+    picked = runs.agg(F.max("pickup_time") - F.expr(f"INTERVAL {dispatch_lateness}")).first()[0]
+    return None if ordered is None or picked is None else F.lit(min(ordered, picked)).cast("timestamp_ntz")
 
 
 def stream_dispatch_join(spark: SparkSession, data_dir: str, line_lateness: str = LINE_LATENESS,
                          dispatch_lateness: str = DISPATCH_LATENESS) -> DataFrame:
     """Order lines joined to dispatch rows picked up within six hours of ordering.
 
-    A stream-stream join: watermarks on order and pickup time let Spark drop
-    join state once no later row can match. Rows that arrive later than
-    ``line_lateness`` or ``dispatch_lateness`` behind their stream find no
-    match; a larger value keeps more state. Line numbers are attached when
-    the result is read: identical lines take consecutive numbers, so each
-    distinct (line text, dispatch row) pair fans out to the numbers of its
-    identical lines.
+    Each micro-batch joins its order times and dispatch rows to each other and to
+    those stored as still open, then stores what later rows can match. Rows that
+    no later row can match any more are left out, so what is stored is bounded by
+    the six hours and the lateness. Rows that arrive later than ``line_lateness``
+    or ``dispatch_lateness`` may find no match; a larger value keeps more rows.
+    Lateness counts from the earlier micro-batches, since a backlog comes in any order.
+
+    Lines are joined by order and order time, which decide the match. The line
+    numbers, which depend on all lines of an order, are attached when the result is read.
     """
     folder = stream_dir(spark, "dispatch_join", data_dir)
-    lines = (parsed_order_lines(read_stream(spark, data_dir, "customer_orders"))
-             .withColumn("_ordered", event_time("order_time"))
-             .withWatermark("_ordered", line_lateness))
-    raw_runs = read_stream(spark, data_dir, "runner_orders")
-    runs = (raw_runs.select(F.col("order_id").alias("r_order_id"), "runner_id",
-                            parse_pickup(null_sentinels(F.col("pickup_time"))).alias("pickup"),
-                            F.col("distance").alias("r_distance"),
-                            F.col("duration").alias("r_duration"),
-                            F.col("cancellation").alias("r_cancellation"))
-            .filter(F.col("pickup").isNotNull())
-            .withColumn("_picked", event_time("pickup"))
-            .withWatermark("_picked", dispatch_lateness))
-    joined = lines.join(
-        runs,
-        (F.col("order_id") == F.col("r_order_id"))
-        & (F.col("_picked") >= F.col("_ordered"))
-        & (F.col("_picked") <= F.col("_ordered") + F.expr(f"INTERVAL {JOIN_HOURS} HOURS")))
-    out = joined.select(*_line_key(), "runner_id", "pickup", "r_distance", "r_duration",
-                        "r_cancellation")
-    log = run_to_changelog(out, folder, "append")
+    lines = parsed_order_lines(read_stream(spark, data_dir, "customer_orders")).select("order_id", "order_time")
+    runs = (read_stream(spark, data_dir, "runner_orders")
+            .withColumn("pickup_time", parse_pickup(null_sentinels(F.col("pickup_time"))))
+            .filter(F.col("pickup_time").isNotNull()))
+    arriving = lines.unionByName(runs, allowMissingColumns=True)
+    log = Changelog(spark, f"{folder}/out", arriving.schema)
+    store = log.store
+
+    def join_batch(batch: DataFrame, epoch: int) -> None:
+        if str(epoch) in store.merged_batches("open_runs"):
+            return
+        new_lines = all_lines = batch.filter("order_time IS NOT NULL").select(lines.columns).distinct()
+        new_runs = all_runs = batch.filter("pickup_time IS NOT NULL").select(runs.columns).distinct()
+        passed = None
+        if store.parts("open_runs"):
+            old_lines, old_runs = store.read("open_lines"), store.read("open_runs")
+            all_lines, all_runs = old_lines.unionByName(new_lines), old_runs.unionByName(new_runs)
+            passed = _passed(old_lines, old_runs, line_lateness, dispatch_lateness)
+            pairs = _within_hours(new_lines, all_runs).unionByName(_within_hours(old_lines, new_runs))
+        else:
+            pairs = _within_hours(new_lines, new_runs)
+        log.write_epoch(pairs, epoch)
+        if passed is not None:
+            all_lines = all_lines.filter(F.col("order_time") + F.expr(f"INTERVAL {JOIN_HOURS} HOURS") >= passed)
+            all_runs = all_runs.filter(F.col("pickup_time") >= passed)
+        # One commit for both, after the pairs: a batch that stopped before it finds the earlier rows again.
+        store.write_together({"open_lines": all_lines, "open_runs": all_runs}, batch=str(epoch))
+
+    run_batches(arriving, folder, "append", join_batch)
+    log.compact()
     pairs = log.read_all().drop("_epoch").distinct()
-    arrived = read_arrived(spark, data_dir, "customer_orders").join(
-        pairs.select("order_id").distinct(), "order_id", "left_semi")
-    numbered = number_lines(parsed_order_lines(arrived))
-    cond = None
-    for c in _line_key():
-        same = pairs[c].eqNullSafe(numbered[c])
-        cond = same if cond is None else cond & same
-    result = pairs.join(numbered, cond).select(
-        pairs["order_id"], numbered["line_no"], pairs["pizza_id"], pairs["order_time"],
-        pairs["runner_id"], pairs["pickup"].alias("pickup_time"))
-    return result.withColumn(
-        "lag_minutes",
-        seconds_between(F.col("order_time"), F.col("pickup_time")).cast("double") / 60)
+    numbered = number_lines(parsed_order_lines(read_arrived(spark, data_dir, "customer_orders")))
+    return numbered.join(pairs, ["order_id", "order_time"]).select(
+        "order_id", "line_no", "pizza_id", "order_time", "runner_id", "pickup_time",
+        (seconds_between(F.col("order_time"), F.col("pickup_time")).cast("double") / 60).alias("lag_minutes"))
 
 
 def delivery_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +258,7 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     def merge_batch(batch: DataFrame, epoch: int) -> None:
         upsert_ratings(store, batch, f"epoch-{epoch}")
 
-    query = (ratings.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_batches(ratings, folder, "append", merge_batch)
     stored = current(store, "ratings_current", combine_ratings)
     if stored is None:  # no file has arrived yet
         return combine_ratings(rating_batch(read_arrived(spark, data_dir, "customer_ratings")))

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tableside import jobs
 from tableside.plans.cleaning import Cleaned
-from tableside.sources.tables import Tables
+from tableside.sources.store import TableStore
+from tableside.sources.tables import Tables, ddl
 from tableside.streaming import jobs as stream_jobs
+from tableside.streaming.changelog import stream_dir
 
 STREAMED = ("customer_orders", "runner_orders", "customer_ratings", "purchases")
 STATIC = ("menu", "pizza_names", "pizza_toppings", "pizza_recipes", "runners", "members")
@@ -149,3 +151,26 @@ def test_watermarked_windows_drop_rows_later_than_the_allowance(spark, tmp_path)
     # Hour 9 arrived after the watermark (12:00) passed it: dropped. Hour 14
     # closed once the 18:00 row moved the watermark to 16:00; hour 18 is open.
     assert got == {(10, 2, 3), (14, 2, 2)}
+
+
+def test_dispatch_join_keeps_only_rows_that_can_still_match(spark, tmp_path):
+    # Made-up lines and dispatch rows: each order is placed in one file and picked up in the next.
+    import datetime as dt
+
+    start = dt.datetime(2021, 3, 1, 10)
+
+    def write(part, line_days, run_days):
+        lines = [(day, 7, 1, None, None, start + dt.timedelta(days=day)) for day in line_days]
+        runs = [(day, 3, str(start + dt.timedelta(days=day, hours=1)), "2km", "10", None) for day in run_days]
+        for name, rows in (("customer_orders", lines), ("runner_orders", runs)):
+            table = spark.createDataFrame(rows, ddl(name)).toArrow()
+            pq.write_table(table, str(tmp_path / f"{name}-{part}.parquet"))
+
+    folder = str(tmp_path)
+    write(0, range(0, 30), range(0, 29))
+    assert stream_jobs.stream_dispatch_join(spark, folder).count() == 29
+    write(1, range(30, 40), range(29, 39))
+    assert {r.order_id for r in stream_jobs.stream_dispatch_join(spark, folder).collect()} == set(range(39))
+    store = TableStore(spark, f"{stream_dir(spark, 'dispatch_join', folder)}/out")
+    assert {r.order_id for r in store.read("open_lines").collect()} == set(range(24, 40))
+    assert {r.order_id for r in store.read("open_runs").collect()} == set(range(24, 39))
