@@ -126,6 +126,14 @@ def test_delivered_lines_are_spread_by_their_number(spark, monkeypatch):
     assert sorted(r["order_id"] for r in lines.collect()) == sorted(2 * [i for i in range(100) if i % 4])
 
 
+def test_repeated_dispatch_rows_are_removed_in_tasks_that_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
+    orders_once = _small_orders(spark)
+    twice = Cleaned(orders_once.customer_orders, orders_once.runner_orders.union(orders_once.runner_orders), orders_once.pizza_recipes, 8)
+    assert _tasks_used(twice.runs) > 5
+    assert sorted(twice.runs.collect(), key=lambda r: r["order_id"]) == sorted(orders_once.runs.collect(), key=lambda r: r["order_id"])
+
+
 def test_modifier_rows_and_dispatches_are_spread_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
     rows = orders.delivered_rows(*_small_orders(spark).mods_and_runs)
