@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableside.functions.parsing import customer_key, is_id_list, null_sentinels, parse_id_list
-from tableside.operators.relational import not_in_join
+from tableside.operators.relational import not_in_join, spread_by_key, tasks_for
 from tableside.plans.cleaning import CLEANED_SQL, clean_recipes
 
 
@@ -33,13 +33,20 @@ def also_bought(bought: DataFrame, menu: DataFrame) -> DataFrame:
             .select("product_name", "other", (F.coalesce("both", F.lit(0)) / F.col("buyers")).alias("share")))
 
 
-def recommend(bought: DataFrame, menu: DataFrame, k: int = 3) -> DataFrame:
+def scoring_tasks(bought: DataFrame, menu: DataFrame) -> int:
+    """Number of tasks that score every menu item for every bought one."""
+    return tasks_for(bought.count() * menu.count())
+
+
+def recommend(bought: DataFrame, menu: DataFrame, k: int = 3, tasks: int = 1) -> DataFrame:
     """The ``k`` item names that each customer never bought and would most likely buy.
 
     An item's score adds up, over all the customer bought, the share of those
-    items' buyers who bought it too. Equal scores go by name.
+    items' buyers who bought it too. Equal scores go by name. Customers are dealt to
+    so many ``tasks``, each of which gets the shares: joined by sorting, all buyers of an item would meet in one.
     """
-    scores = (bought.join(also_bought(bought, menu), "product_name")
+    bought = spread_by_key(bought, "customer_id", tasks)
+    scores = (bought.join(F.broadcast(also_bought(bought, menu)), "product_name")
               .groupBy("customer_id", F.col("other").alias("product_name"))
               .agg(F.sum("share").alias("score"), F.bool_or(F.col("product_name") == F.col("other")).alias("known")))
     # Scores are rounded, since the order in which shares are added can differ.
@@ -57,7 +64,7 @@ def recommendation_quality(bought: DataFrame, menu: DataFrame, k: int = 3) -> Da
     withheld = (bought.groupBy("customer_id").agg(F.min_by("product_name", draw).alias("product_name"),
                                                   F.count(F.lit(1)).alias("items")).filter("items > 1"))
     known = bought.join(withheld.drop("items"), ["customer_id", "product_name"], "left_anti")
-    hits = (withheld.join(recommend(known, menu, k), ["customer_id", "product_name"], "left"))
+    hits = (withheld.join(recommend(known, menu, k, scoring_tasks(bought, menu)), ["customer_id", "product_name"], "left"))
     names = menu.agg(F.count_distinct("product_name")).scalar()
     chance = F.least(F.lit(1.0), k / (names - F.col("items") + 1))
     return hits.agg(F.count(F.lit(1)).alias("customers"), F.avg(F.col("rank").isNotNull().cast("int")).alias("hit_rate"),

@@ -11,7 +11,7 @@ from tableside.functions import parsing
 from tableside.operators import relational
 from tableside.operators.relational import (
     dense_serial_id, not_in_join, pick_per_group, top_per_group_with_ties)
-from tableside.plans import loyalty, orders
+from tableside.plans import loyalty, offers, orders
 from tableside.plans.cleaning import Cleaned, clean_recipes, modifier_rows, parsed_order_lines
 
 
@@ -148,3 +148,12 @@ def test_customer_profiles_are_the_same_in_any_number_of_tasks(spark):
     spread = loyalty.customer_360(purchases, menu, members, 6)
     assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
     assert sorted(spread.collect()) == sorted(loyalty.customer_360(purchases, menu, members).collect())
+
+
+def test_recommendations_are_scored_in_tasks_of_whole_customers(spark):
+    bought = spark.range(400).selectExpr("concat('C', id % 60) as customer_id", "concat('Item ', id * id % 7) as product_name").distinct()
+    menu = spark.range(9).selectExpr("id as product_id", "concat('Item ', id) as product_name")
+    spread = offers.recommend(bought, menu, 3, 6)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "BroadcastHashJoin [product_name" in plan
+    assert sorted(spread.collect()) == sorted(offers.recommend(bought, menu).collect())
