@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import pytest
 
 from tableside import jobs
 from tableside.plans import cleaning, delivery, kpis, orders, pricing
+from tableside.sources.tables import ddl
 
 from .oracle import assert_same_rows
 
@@ -75,3 +77,20 @@ CASES = [(j, q, False) for j, q in UNORDERED] + [(j, q, True) for j, q in ORDERE
 def test_matches_reference_sql(spark, data_root, folder, job, sql, ordered):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_delivered_lines_are_found_once_for_all_reports(spark, tmp_path, monkeypatch):
+    lines = [(i, 7, 1, None, None, dt.datetime(2021, 1, 1)) for i in range(4)]
+    runs = [(i, 1, None, None, None, "Customer" if i else None) for i in range(3)]
+    for name, rows in (("customer_orders", lines), ("runner_orders", runs), ("pizza_recipes", [])):
+        spark.createDataFrame(rows, ddl(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    plans = []
+
+    def pricing_revenue_fixed(spark, tables):
+        plans.append(tables.cleaned.delivered_lines._jdf.queryExecution().executedPlan().toString())
+        return jobs.pricing_revenue_fixed(spark, tables)
+
+    monkeypatch.setattr(jobs, "DELIVERY_REPORTS", (pricing_revenue_fixed,))
+    jobs.delivery_reports_refresh(spark, str(tmp_path))
+    assert "Join" not in plans[0] and "Exchange" not in plans[0]
+    assert spark.table("delivery_reports.pricing_revenue_fixed").collect() == [(12,)]
