@@ -50,6 +50,16 @@ def test_pages_without_article_lose_shared_lines(spark):
     assert html_text.extract_text(spark.createDataFrame([], PAGES)).isEmpty()
 
 
+def test_articles_on_all_pages_of_a_host_are_deleted(spark):
+    page = "<article><p>Own {0}<p>Set phrase</article><div><article>Teaser</article></div><article>Part {1}</article>"
+    rows = [(i, f"http://h.com/{i}", page.format(i, i // 2)) for i in range(1, 7)]
+    rows += [(7, "http://h.com/3", "<p>No article"), (8, "http://h.com/7", "<article>Teaser</article>"), (2, *rows[1][1:])]
+    found = sorted((r["page_id"], r["text"]) for r in html_text.extract_text(spark.createDataFrame(rows, PAGES)).collect())
+    texts = {i: f"Own {i}\nSet phrase\nPart {i // 2}" for i in range(2, 7)}
+    texts |= {1: "Own 1\nSet phrase\nTeaser\nPart 0", 7: "No article", 8: "Teaser"}
+    assert found == sorted([*texts.items(), (2, texts[2])])
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     shared = html_text.shared_lines("abcbdab", "bdcaba")
     assert "".join("abcbdab"[i] for i in sorted(shared)) in ("bcba", "bcab", "bdab")
