@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -29,34 +29,49 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Texts whose ids and decoded bytes are in memory at once.
 ROWS = 500
-MEMO_TOKENS = 100_000
+#: Pre-tokens that a generation of the memo holds, and their greatest length.
+MEMO_TOKENS = 75_000
 MEMO_LENGTH = 64
 
 
+class Memo(dict):
+    """Results of ``encode`` by pre-token: those of late and those of the generation before.
+
+    Frequent pre-tokens so stay known while ever new ones pass through.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self._encode = encode
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode(piece.encode())
+        if len(piece) <= MEMO_LENGTH:
+            if len(self) >= MEMO_TOKENS:
+                self._older = self.copy()
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary; ids are ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._ids = list(ranks.values())
+        self._byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
         self._whole = PerfectHash(list(ranks))
         self._tokens = {number: token for token, number in ranks.items()}
         self._split = regex.compile(pattern)
-        self._memo: dict[str, bytes] = {}
+        self._memo = Memo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        memo, encoded = self._memo, []
-        for piece in self._split.findall(text):
-            ids = memo.get(piece)
-            if ids is None:
-                ids = self._encode_piece(piece.encode())
-                if len(memo) >= MEMO_TOKENS:
-                    memo.clear()
-                if len(piece) <= MEMO_LENGTH:
-                    memo[piece] = ids
-            encoded.append(ids)
-        return b"".join(encoded)
+        return b"".join(map(self._memo.__getitem__, self._split.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of a sequence of ids."""
@@ -70,22 +85,42 @@ class ByteBpe:
     def _merge(self, piece: bytes) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until none is a token."""
         end, rank_of = len(piece), self._ranks.get
-        stop = list(range(1, end + 1))  # where the part that begins here ends; 0 once it was merged away
-        before = list(range(-1, end - 1))
-        heap = [(rank, start, start + 1, start + 2) for start in range(end - 1)
-                if (rank := rank_of(piece[start:start + 2])) is not None]
+        ids = list(map(self._byte_ids.__getitem__, piece))  # of the part that begins here; None once it was merged away
+        stop, before = [*range(1, end + 1)], [*range(-1, end - 1)]
+        # One number holds a pair's rank and, in its low bits, where it begins.
+        shift = end.bit_length()
+        low = (1 << shift) - 1
+        pairs: list[int | None] = [None] * end
+        heap = []
+        for start in range(end - 1):
+            rank = rank_of(piece[start:start + 2])
+            if rank is not None:
+                pairs[start] = pair = rank << shift | start
+                heap.append(pair)
         heapify(heap)
         while heap:
-            _, start, middle, last = heappop(heap)
-            if stop[start] != middle or stop[middle] != last:
+            pair = heappop(heap)
+            start = pair & low
+            if pairs[start] != pair:
                 continue  # one of the two parts has changed since
-            stop[start], stop[middle] = last, 0
+            middle = stop[start]
+            last = stop[start] = stop[middle]
+            ids[start] = pair >> shift
+            ids[middle] = pairs[middle] = pairs[start] = None
             if last < end:
                 before[last] = start
-            for first, joint in ((before[start], start), (start, last)):
-                if first >= 0 and joint < end and (rank := rank_of(piece[first:stop[joint]])) is not None:
-                    heappush(heap, (rank, first, joint, stop[joint]))
-        return [self._ranks[piece[start:stop[start]]] for start in range(end) if stop[start]]
+                rank = rank_of(piece[start:stop[last]])
+                if rank is not None:
+                    pairs[start] = pair = rank << shift | start
+                    heappush(heap, pair)
+            if start:
+                first = before[start]
+                pairs[first] = None
+                rank = rank_of(piece[first:last])
+                if rank is not None:
+                    pairs[first] = pair = rank << shift | first
+                    heappush(heap, pair)
+        return [number for number in ids if number is not None]
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:

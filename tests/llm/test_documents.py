@@ -159,6 +159,14 @@ def test_bpe_equals_tiktoken_and_round_trips(spark, odd_rows):
     assert bpe.tokenize(docs.limit(0), path).isEmpty()
 
 
+def test_bpe_merges_frequent_words_once_among_many_new_ones(monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_TOKENS", 4)
+    codec, merged = bpe.ByteBpe({bytes([byte]): byte for byte in range(256)}), []
+    monkeypatch.setattr(codec, "_merge", lambda piece: merged.append(piece) or list(piece))
+    codec.encode("".join(f" often {number:b}{'x' * number}" for number in range(1, 30)))
+    assert merged.count(b" often") == 1 and merged.count(b" 1") == 1
+
+
 def test_perfect_hash_is_minimal_and_rejects_strangers():
     keys = [str(i).encode() for i in range(3000)]
     table = PerfectHash(keys)
